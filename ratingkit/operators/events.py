@@ -32,6 +32,16 @@ EVENT_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_at", "inge
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "rating_id"]
 
 
+def narrow_id(col: Column) -> Column:
+    """A validated id as INT.
+
+    ``try_cast`` rather than ``cast``: the optimizer may evaluate a cast in inferred
+    not-null filters before the validation filter runs, and an out-of-range id must not
+    fail the job there.
+    """
+    return col.try_cast("int")
+
+
 def bad_user(user_id: Column) -> Column:
     return (user_id < 0) | (user_id > INT_MAX)
 
@@ -103,8 +113,8 @@ def clean_events(rating_log: DataFrame, movies: DataFrame) -> DataFrame:
     valid = classify_events(rating_log, movies).where(F.col("reason").isNull())
     return valid.dropDuplicates(["rating_id"]).select(
         "rating_id",
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
+        narrow_id(F.col("user_id")).alias("user_id"),
+        narrow_id(F.col("movie_id")).alias("movie_id"),
         "rating",
         "rated_at",
         "ingested_at",
@@ -120,8 +130,8 @@ def row_valid_events(rating_log: DataFrame) -> DataFrame:
     """
     return rating_log.where(row_checks_pass(rating_log)).select(
         "rating_id",
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
+        narrow_id(F.col("user_id")).alias("user_id"),
+        narrow_id(F.col("movie_id")).alias("movie_id"),
         "rating",
         "rated_at",
         "ingested_at",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.functions.text import strip_whitespace
-from ratingkit.operators.events import EVENT_COLUMNS, classify_events, normalize_source
+from ratingkit.operators.events import EVENT_COLUMNS, classify_events, narrow_id, normalize_source
 from ratingkit.sources.lines import classify_lines, rating_text, trim_export_lines
 
 CLEAN, REJECTED = "clean", "rejected"
@@ -47,8 +47,8 @@ def read_event_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     stored = spark.read.parquet(path)
     clean = stored.where(F.col("status") == CLEAN).select(
         "rating_id",
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
+        narrow_id(F.col("user_id")).alias("user_id"),
+        narrow_id(F.col("movie_id")).alias("movie_id"),
         *EVENT_COLUMNS[3:],
     )
     rejected = stored.where(F.col("status") == REJECTED).select(
@@ -96,7 +96,7 @@ def clean_catalog(movies: DataFrame) -> DataFrame:
         F.split(F.col("genres"), r"\|", -1)
     )
     return movies.select(
-        F.col("movie_id").cast("int").alias("movie_id"),
+        narrow_id(F.col("movie_id")).alias("movie_id"),
         strip_whitespace(F.col("title")).alias("title"),
         genres.alias("genres"),
         F.col("release_year").cast("int").alias("release_year"),

@@ -344,3 +344,26 @@ def als_sweeps_from_stored_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return users_out.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("vec").alias("features")).unionByName(
         movies_out.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), F.col("vec").alias("features"))
     )
+
+
+# --- maintained tables -----------------------------------------------------------
+
+# Ingest day up to which the first catch-up run of the merge job applies batches.
+MERGE_FIRST_RUN_UNTIL = "2025-12-31"
+
+
+def merge_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current ratings maintained by merging daily ingest batches into a table.
+
+    Runs the merge as a scheduler would: a catch-up run to the end of 2025, a repeated
+    run that finds nothing new, then a run applying the remaining days.
+    """
+    from ratingkit.plans import merge
+
+    t = _t(spark, sf_dir)
+    run = new_run_dir(spark, "current_table")
+    clean, _ = ingest.write_event_tables(t.rating_log, t.movies, f"{run}/events")
+    table = f"{run}/current"
+    merge.apply_pending_days(clean, table, until_day=MERGE_FIRST_RUN_UNTIL)
+    merge.apply_pending_days(clean, table, until_day=MERGE_FIRST_RUN_UNTIL)
+    return merge.apply_pending_days(clean, table)
