@@ -57,10 +57,15 @@ def _score(t: Tables, version: int = V) -> DataFrame:
 
 
 def validate_rating_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rejected events, once each, with the first failing check (also written as the quarantine)."""
+    """Rejected events, once each, with the first failing check, written as the quarantine table.
+
+    Only rejected rows are de-duplicated and written; the valid majority is filtered out
+    right after classification.
+    """
+    from ratingkit.plans.writes import write_table
+
     t = _t(spark, sf_dir)
-    _, rejected = ingest.write_event_tables(t.rating_log, t.movies, new_run_dir(spark, "events"))
-    return rejected
+    return write_table(ev.rejected_events(t.rating_log, t.movies), new_run_dir(spark, "event_quarantine"))
 
 
 def clean_rating_events(spark: SparkSession, sf_dir: str) -> DataFrame:
