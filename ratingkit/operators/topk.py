@@ -85,6 +85,47 @@ def _cell_top_k(k: int, exclude_self: bool, normalize: bool):
     return score_cell
 
 
+def _rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
+    ranked = candidates.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return ranked.select("qid", F.col("position").cast("int").alias("position"), "iid", "score")
+
+
+def score_cells(
+    query_cells: DataFrame,
+    item_cells: DataFrame,
+    k: int,
+    exclude_cells: DataFrame | None = None,
+    exclude_self: bool = False,
+    normalize: bool = False,
+) -> DataFrame:
+    """Score pre-assigned grid cells and keep each query's best ``k``.
+
+    ``query_cells``: ``qb, ib, qid, vec``; ``item_cells``: ``qb, ib, iid, vec``;
+    ``exclude_cells``: ``qb, ib, qid, iid``. A query is scored against the items that
+    share its ``(qb, ib)`` cells; the caller decides which cells a query visits.
+    """
+    vec_type = "array<double>"
+    q = query_cells.select(
+        "qb", "ib", F.lit(_QUERY).alias("kind"), F.col("qid").cast("int").alias("a"),
+        F.lit(None).cast("int").alias("b"), F.col("vec").cast(vec_type).alias("vec"),
+    )
+    i = item_cells.select(
+        "qb", "ib", F.lit(_ITEM).alias("kind"), F.col("iid").cast("int").alias("a"),
+        F.lit(None).cast("int").alias("b"), F.col("vec").cast(vec_type).alias("vec"),
+    )
+    cells = q.unionByName(i)
+    if exclude_cells is not None:
+        cells = cells.unionByName(
+            exclude_cells.select(
+                "qb", "ib", F.lit(_EXCLUDE).alias("kind"), F.col("qid").cast("int").alias("a"),
+                F.col("iid").cast("int").alias("b"), F.lit(None).cast(vec_type).alias("vec"),
+            )
+        )
+    candidates = cells.groupBy("qb", "ib").applyInPandas(_cell_top_k(k, exclude_self, normalize), schema=_OUT_SCHEMA)
+    return _rank_candidates(candidates, k)
+
+
 def top_k_inner_product(
     queries: DataFrame,
     items: DataFrame,
@@ -107,39 +148,21 @@ def top_k_inner_product(
         return spark.createDataFrame([], "qid int, position int, iid int, score double")
     n_qb = max(1, math.ceil(n_queries / block_size))
     n_ib = max(1, math.ceil(n_items / block_size))
-
-    vec_type = "array<double>"
-    q = queries.select(
+    query_cells = queries.select(
         _block_of(F.col("qid"), n_qb).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
-        F.lit(_QUERY).alias("kind"),
-        F.col("qid").cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"),
-        F.col("vec").cast(vec_type).alias("vec"),
+        "qid",
+        "vec",
     )
-    i = items.select(
+    item_cells = items.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
         _block_of(F.col("iid"), n_ib).alias("ib"),
-        F.lit(_ITEM).alias("kind"),
-        F.col("iid").cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"),
-        F.col("vec").cast(vec_type).alias("vec"),
+        "iid",
+        "vec",
     )
-    cells = q.unionByName(i)
+    exclude_cells = None
     if exclude is not None:
-        ex = exclude.select(
-            _block_of(F.col("qid"), n_qb).alias("qb"),
-            _block_of(F.col("iid"), n_ib).alias("ib"),
-            F.lit(_EXCLUDE).alias("kind"),
-            F.col("qid").cast("int").alias("a"),
-            F.col("iid").cast("int").alias("b"),
-            F.lit(None).cast(vec_type).alias("vec"),
+        exclude_cells = exclude.select(
+            _block_of(F.col("qid"), n_qb).alias("qb"), _block_of(F.col("iid"), n_ib).alias("ib"), "qid", "iid"
         )
-        cells = cells.unionByName(ex)
-
-    candidates = cells.groupBy("qb", "ib").applyInPandas(
-        _cell_top_k(k, exclude_self, normalize), schema=_OUT_SCHEMA
-    )
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    ranked = candidates.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    return ranked.select("qid", F.col("position").cast("int").alias("position"), "iid", "score")
+    return score_cells(query_cells, item_cells, k, exclude_cells, exclude_self, normalize)

@@ -301,9 +301,10 @@ def similar_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Top-k unrated movies per user by an inverted-file search over movie clusters."""
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)
-    return recommend.recommend_movies(users, movies, K, rated=_current(t))
+    return recommend.recommend_movies_approx(users, movies, K, rated=_current(t))
 
 
 # --- solving vectors without retraining ------------------------------------------

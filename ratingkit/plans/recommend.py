@@ -42,6 +42,32 @@ def recommend_movies(
     )
 
 
+def recommend_movies_approx(
+    user_vecs: DataFrame,
+    movie_vecs: DataFrame,
+    k: int = DEFAULT_K,
+    rated: DataFrame | None = None,
+    probes: int | None = None,
+) -> DataFrame:
+    """Approximate :func:`recommend_movies`: each user is scored against the movies of the
+    clusters it probes only (see :mod:`ratingkit.operators.approx_topk`)."""
+    from ratingkit.operators.approx_topk import approx_top_k_inner_product
+
+    exclude = None
+    if rated is not None:
+        exclude = rated.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("iid"))
+    ranked = approx_top_k_inner_product(
+        user_vecs.select(F.col("user_id").alias("qid"), "vec"),
+        movie_vecs.select(F.col("movie_id").alias("iid"), "vec"),
+        k,
+        exclude=exclude,
+        probes=probes,
+    )
+    return ranked.select(
+        F.col("qid").alias("user_id"), "position", F.col("iid").alias("movie_id"), F.col("score").alias("prediction")
+    )
+
+
 def recommend_users(
     user_vecs: DataFrame,
     movie_vecs: DataFrame,

@@ -50,3 +50,29 @@ def test_cosine_excludes_self_and_handles_few_candidates(spark):
     expected = brute_force(vecs, vecs, 10, exclude_self=True, normalize=True)
     for r in got:
         assert expected[r["qid"]][r["position"] - 1][0] == r["iid"]
+
+
+def test_approximate_search_recall_and_exact_scores(spark):
+    from ratingkit.operators.approx_topk import approx_top_k_inner_product
+
+    rng = np.random.default_rng(11)
+    q = {i: [float(x) for x in rng.normal(size=4)] for i in range(60)}
+    items = {1000 + j: [float(x) for x in rng.normal(size=4) * (1 + j % 3)] for j in range(400)}
+    exclude = {(i, 1000 + j) for i in range(60) for j in range(400) if (i + j) % 11 == 0}
+    qdf = spark.createDataFrame(list(q.items()), "qid int, vec array<double>")
+    idf = spark.createDataFrame(list(items.items()), "iid int, vec array<double>")
+    edf = spark.createDataFrame(sorted(exclude), "qid int, iid int")
+    got = approx_top_k_inner_product(qdf, idf, 10, exclude=edf, rank=4, min_candidates=1).collect()
+    expected = brute_force(q, items, 10, exclude)
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["qid"], []).append(r)
+    assert all(len(rows) == 10 for rows in by_q.values()) and len(by_q) == 60
+    recalls = []
+    for qid, rows in by_q.items():
+        truth = {i for i, _ in expected[qid]}
+        assert not {(qid, r["iid"]) for r in rows} & exclude
+        for r in rows:
+            assert r["score"] == pytest.approx(np.dot(q[qid], items[r["iid"]]), rel=1e-9)
+        recalls.append(len(truth & {r["iid"] for r in rows}) / 10)
+    assert np.mean(recalls) >= 0.9
