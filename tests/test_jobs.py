@@ -1,4 +1,4 @@
-"""Jobs without an exact reference: checked by their laws."""
+"""Jobs whose result has no exact SQL statement, checked by their laws."""
 
 import pytest
 from pyspark.sql import functions as F
