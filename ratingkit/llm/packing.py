@@ -43,8 +43,8 @@ from ratingkit.llm.common import steps, stored
 
 CAPACITY = 2048
 LANE_ROWS = 250_000
-# Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words, and word parts, whose tokens a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 # How the tokenizer divides lower-cased text; white space separates and is dropped.
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Trailing marks of a word form one part.
@@ -107,7 +107,9 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.split() for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {}
+            self.words = {}
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {}
         missing = set().union(*split) - self.words.keys()
         if missing:
             self._learn(missing)
