@@ -14,7 +14,8 @@ its rank in it. Each round of a lane
 2. settles conflicts by rank: of the runs that want the same gap, longer pieces go first;
 3. updates the gaps that took pieces and sorts them anew.
 
-Pieces too long for every gap make the lane open as many sequences as their tokens fill.
+Pieces that fill a sequence by themselves need no search and are not moved. Pieces too long
+for every gap make the lane open as many sequences as their tokens fill.
 Rounds go on until all pieces have a place. The runs of a lane are at most ``capacity``
 rows, however many pieces there are, and a length that a third of all rows share is spread
 over all lanes. A lane wastes about one sequence, of tens of thousands.
@@ -42,15 +43,17 @@ from tokenizers import Tokenizer
 from ratingkit.llm.common import steps, stored
 
 CAPACITY = 2048
-LANE_ROWS = 250_000
-# Words, and word parts, whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+LANE_ROWS = 100_000
+# Words and word parts whose tokens a worker remembers before it starts afresh. Parts cost
+# more to learn, words only to look up their parts again.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 800_000
 # How the tokenizer divides lower-cased text; white space separates and is dropped.
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Trailing marks of a word form one part.
 MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 # Words of these characters are lower-cased here as the tokenizer does; it gets all others whole.
-PLAIN_WORD = re.compile(r"[!-~\u00c0-\u012f\u0131-\u024f]+\Z")
+PLAIN_WORD = re.compile(r"[\x00-~\u00c0-\u012f\u0131-\u024f]+\Z")
 # Separators to the language, but not to the tokenizer.
 ODD_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -77,7 +80,7 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         known = self.parts
-        plain = [w for w in words if PLAIN_WORD.match(w)]
+        plain = [w for w in words if w.isascii() or PLAIN_WORD.match(w)]
         stems = [w.rstrip(MARKS) for w in plain]
         simple = [stem.isalpha() for stem in stems]
         new = {stem.lower() for stem in compress(stems, simple)}
@@ -108,7 +111,7 @@ class WordTokenizer:
         split = [t.split() for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-        if len(self.parts) > REMEMBERED_WORDS:
+        if len(self.parts) > REMEMBERED_PARTS:
             self.parts = {}
         missing = set().union(*split) - self.words.keys()
         if missing:
@@ -213,8 +216,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     numbered = stored(
         pieces.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("id")), "packing"
     )
-    lanes = max(1, round(numbered.count() / LANE_ROWS))
-    runs = numbered.select("id", F.pmod(F.xxhash64("id"), F.lit(lanes)).alias("lane"), F.col("row.length").alias("length"), "row")
+    length = F.col("row.length")
+    full = numbered.where(length == capacity).select(
+        "row.*", (-1 - F.col("id")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
+    )
+    short = numbered.where(length < capacity)
+    lanes = max(1, round(short.count() / LANE_ROWS))
+    runs = short.select("id", F.pmod(F.xxhash64("id"), F.lit(lanes)).alias("lane"), length.alias("length"), "row")
 
     def place(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending")])
@@ -231,8 +239,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     at = F.col("r.rank") - F.col("p.first_rank")
     joined = r.join(p, (F.col("r.lane") == F.col("p.lane")) & (F.col("r.length") == F.col("p.length")) & at.between(F.lit(0), F.col("p.n") - 1))
     sequence = F.col("p.first_sequence") + F.floor(at / F.col("p.per"))
-    return joined.select(
+    placed = joined.select(
         "r.row.*",
         (F.shiftleft(F.col("p.lane"), 40) + sequence).alias("sequence_id"),
         (F.col("p.offset") + at % F.col("p.per") * F.col("p.length")).alias("offset"),
     )
+    return full.unionByName(placed)
