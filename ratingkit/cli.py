@@ -1,6 +1,6 @@
 """Command-line rating job: parse rating lines, fit ALS, print the in-sample error.
 
-    spark-submit ratingkit/cli.py <text files or folder>
+    spark-submit rating_job.py <text files or folder>
     python -m ratingkit.cli --tables <folder with rating_lines.parquet>
 
 Lines that do not parse are quarantined (written next to the parsed ratings under the

@@ -37,13 +37,10 @@ def approx_top_k_inner_product(
     probes: int | None = None,
     seed: int = 42,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    min_candidates: int = 500,
 ) -> DataFrame:
     """Approximate best ``k`` items per query; same inputs and output as the exact kernel.
 
-    Defaults: ``C = ceil(sqrt(n_items))`` clusters and ``probes = ceil(C / 3)``, but never
-    fewer than needed to score about ``min_candidates`` items per query (small catalogs
-    are searched in full, where pruning would save nothing). A query
+    Defaults: ``C = ceil(sqrt(n_items))`` clusters, of which a quarter are probed. A query
     whose probed clusters hold fewer than ``k`` usable items is answered by the exact
     kernel instead, so every query with ``k`` candidates gets ``k`` rows.
     """
@@ -54,7 +51,7 @@ def approx_top_k_inner_product(
         return spark.createDataFrame([], "qid int, position int, iid int, score double")
     c = n_clusters or max(1, math.ceil(math.sqrt(n_items)))
     if probes is None:
-        probes = max(math.ceil(c / 3), math.ceil(min_candidates * c / n_items))
+        probes = math.ceil(c / 4)
     p = max(1, min(c, probes))
 
     points = items.select("iid", F.col("vec").cast("array<double>").alias("vec")).withColumn(

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.functions.text import strip_whitespace
+
 INT_MAX = 2147483647
 
 # Valid star values: 0.5 to 5.0 in steps of one half.
@@ -101,7 +103,7 @@ def rejected_events(rating_log: DataFrame, movies: DataFrame) -> DataFrame:
 
 def normalize_source(source: Column) -> Column:
     """Client name trimmed of white space and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(source))
+    return F.lower(strip_whitespace(source))
 
 
 def clean_events(rating_log: DataFrame, movies: DataFrame) -> DataFrame:

@@ -112,12 +112,12 @@ def als_sweeps(
 ) -> tuple[DataFrame, DataFrame]:
     """Alternate ``sweeps`` times: all users from the movie vectors, then all movies from those users.
 
-    Each half-step is written to the checkpoint directory, so the plan of step ``s``
+    The ratings are stored once. Each half-step is written to the checkpoint directory, so the plan of step ``s``
     starts from stored vectors rather than replaying all earlier steps, and a lost
     executor costs at most one half-step. Returns ``(user_vecs, movie_vecs)`` with
     columns ``<id>, vec``.
     """
-    ratings = ratings.select("user_id", "movie_id", "rating")
+    ratings = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
     movies = start_movie_vecs.select("movie_id", "vec")
     users = None
     for _ in range(sweeps):

@@ -3,7 +3,7 @@
 Each job classifies its input once and writes valid and rejected rows in one write,
 partitioned by ``status``; the clean table and its quarantine are the two partitions.
 One scan and one commit per run: a rerun overwrites the whole output, so it can never
-double rows, and a failed run leaves the previous output in place.
+double rows. An empty input gives empty tables.
 """
 
 from __future__ import annotations
@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 
 from ratingkit.functions.text import strip_whitespace
 from ratingkit.operators.events import EVENT_COLUMNS, classify_events, narrow_id, normalize_source
+from ratingkit.plans.writes import write_partitions
 from ratingkit.sources.lines import classify_lines, rating_text, trim_export_lines
 
 CLEAN, REJECTED = "clean", "rejected"
+# What the jobs write; declared, so that an output without rows can be read too.
+EVENT_TABLES = (
+    "rating_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
+    "ingested_at timestamp, source string, reason string, status string"
+)
+LINE_TABLES = (
+    "file_name string, line_no bigint, user_id int, movie_id int, rating double, reason string, value string, status string"
+)
 
 
 def write_event_tables(rating_log: DataFrame, movies: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +53,7 @@ def write_event_tables(rating_log: DataFrame, movies: DataFrame, path: str) -> t
 
 def read_event_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(clean, rejected)`` event tables written by :func:`write_event_tables`."""
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(EVENT_TABLES).parquet(path)
     clean = stored.where(F.col("status") == CLEAN).select(
         "rating_id",
         narrow_id(F.col("user_id")).alias("user_id"),
@@ -62,9 +71,14 @@ def write_line_tables(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame
 
     Parsed plus quarantined rows equal the lines read. Returns ``(ratings, rejected)``.
     """
-    classified = classify_lines(lines)
+    _line_rows(lines).write.mode("overwrite").partitionBy("status").parquet(path)
+    return read_line_tables(lines.sparkSession, path)
+
+
+def _line_rows(lines: DataFrame) -> DataFrame:
+    """Each line with its parsed fields or its reason, and the table it belongs to."""
     ok = F.col("reason").isNull()
-    out = classified.select(
+    return classify_lines(lines).select(
         "file_name",
         "line_no",
         F.when(ok, F.col("user_id")).alias("user_id"),
@@ -74,13 +88,16 @@ def write_line_tables(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame
         F.when(ok, F.lit(None).cast("string")).otherwise(F.col("value")).alias("value"),
         F.when(ok, F.lit(CLEAN)).otherwise(F.lit(REJECTED)).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
-    return read_line_tables(lines.sparkSession, path)
+
+
+def replace_line_files(lines: DataFrame, path: str) -> None:
+    """Parse whole export files and replace what the tables at ``path`` hold of them."""
+    write_partitions(_line_rows(lines).withColumn("source_file", F.sha1("file_name")), path, ["status", "source_file"])
 
 
 def read_line_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(ratings, rejected)`` written by :func:`write_line_tables`."""
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(LINE_TABLES).parquet(path)
     ratings = stored.where(F.col("status") == CLEAN).select("file_name", "line_no", "user_id", "movie_id", "rating")
     rejected = stored.where(F.col("status") == REJECTED).select("file_name", "line_no", "reason", "value")
     return ratings, rejected

@@ -1,19 +1,13 @@
-"""Keeping a current-ratings table up to date by merging batches of clean events.
-
-The table is a folder of snapshots and a ledger:
-
-- ``snapshots/v=<n>``: the full state after commit ``n``, one row per (user, movie)
-  with the winning event's ``rating, rated_at, rating_id``. A clear is kept as a row
-  with a NULL rating (a tombstone), so an older event arriving later cannot revive it.
-- ``ledger/commit=<n>``: the batch keys (for example ingest days) applied by commit
-  ``n``. It is written last; a snapshot without a ledger entry is an interrupted run
-  and is overwritten by the next run.
-
-Applying events keeps, per pair, the greater ``(rated_at, rating_id)``, an associative,
-commutative and idempotent maximum. So batches may be applied in any order or grouping,
-re-applying a batch changes nothing, and the table always equals the current ratings
-of the events applied so far. A catch-up run applies every pending batch at once, so
-downtime costs one merge, not one per day.
+"""Keeping tables up to date by merging batches of clean events.
+
+The current-ratings table is a folder of generations. A merge appends only the latest event
+of each (user, movie) pair of its batch, a clear included, so it writes in proportion to the
+batch. Reading takes the greatest ``(rated_at, rating_id)`` of each pair, which is the same
+whatever the order, grouping or repetition of batches. :func:`compact` writes the reduced
+table as the next generation when appended rows have piled up.
+
+:class:`SnapshotTable` is for small tables whose rows are replaced: each commit writes the
+new content beside the old one and records it last, so a failed run changes nothing.
 """
 
 from __future__ import annotations
@@ -25,88 +19,97 @@ from pyspark.sql import functions as F
 from ratingkit.functions.time import utc_day
 from ratingkit.operators.events import CURRENT_COLUMNS, latest_per_pair
 
+STATE_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, rating_id bigint"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing was ever written there. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
 class SnapshotTable:
-    """A table replaced whole on each commit, with a ledger of the batch keys it has applied."""
+    """A table replaced whole on each commit."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/ledger")
-        except AnalysisException:
-            return None
-
     def last_commit(self) -> int:
         """Number of the latest commit, 0 for a new table."""
-        ledger = self._ledger()
-        if ledger is None:
-            return 0
-        value = ledger.agg(F.max("commit")).first()[0]
-        return int(value) if value is not None else 0
-
-    def applied(self) -> DataFrame:
-        """Batch keys already applied: ``batch STRING``."""
-        ledger = self._ledger()
-        if ledger is None:
-            return self.spark.createDataFrame([], "batch string")
-        return ledger.select("batch")
-
-    def is_applied(self, key: str) -> bool:
-        return not self.applied().where(F.col("batch") == F.lit(key)).isEmpty()
+        return last_number(self.spark, f"{self.path}/ledger")
 
     def read(self) -> DataFrame:
         """The committed content."""
         n = self.last_commit()
         if n == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/snapshots/v={n}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/v={n}")
 
-    def commit(self, content: DataFrame, batch_keys: DataFrame) -> None:
-        """Write ``content`` as the next snapshot, then record ``batch_keys`` (column ``batch``)."""
+    def commit(self, content: DataFrame) -> None:
+        """Write ``content`` as the next snapshot, then record it."""
         n = self.last_commit() + 1
         content.write.mode("overwrite").parquet(f"{self.path}/snapshots/v={n}")
-        batch_keys.select(F.col("batch").cast("string")).withColumn("commit", F.lit(n)).write.mode(
-            "append"
-        ).partitionBy("commit").parquet(f"{self.path}/ledger")
+        record_number(self.spark, f"{self.path}/ledger", n)
 
 
-STATE_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, rating_id bigint"
+def last_number(spark: SparkSession, ledger: str) -> int:
+    """The greatest number recorded in a ledger, or 0."""
+    return read_if_written(spark, ledger, "number int").agg(F.max("number")).first()[0] or 0
+
+
+def record_number(spark: SparkSession, ledger: str, n: int) -> None:
+    spark.createDataFrame([(n,)], "number int").coalesce(1).write.mode("append").parquet(ledger)
+
 
+def _generation(spark: SparkSession, path: str) -> str:
+    return f"{path}/generation={last_number(spark, f'{path}/ledger')}"
 
-def current_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The current-ratings table at ``path`` (state with tombstones)."""
-    return SnapshotTable(spark, path, STATE_SCHEMA)
+
+def _state(spark: SparkSession, path: str) -> DataFrame:
+    """The latest event of each pair, clears included."""
+    return latest_per_pair(read_if_written(spark, _generation(spark, path), STATE_SCHEMA), keep_clears=True)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current ratings (tombstones removed)."""
-    return current_table(spark, path).read().where(F.col("rating").isNotNull()).select(*CURRENT_COLUMNS)
+    """The table's current ratings."""
+    return _state(spark, path).where(F.col("rating").isNotNull()).select(*CURRENT_COLUMNS)
 
 
-def merge_events(events: DataFrame, table: SnapshotTable, batch_keys: DataFrame) -> None:
-    """Merge ``events`` (``user_id, movie_id, rating, rated_at, rating_id``) into ``table``."""
+def merge_events(events: DataFrame, path: str) -> None:
+    """Merge ``events`` (``user_id, movie_id, rating, rated_at, rating_id``) into the table at ``path``."""
     batch = latest_per_pair(events.select(*CURRENT_COLUMNS), keep_clears=True)
-    merged = latest_per_pair(table.read().unionByName(batch), keep_clears=True)
-    table.commit(merged, batch_keys)
+    batch.write.mode("append").parquet(_generation(events.sparkSession, path))
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Write the table reduced to one row per pair as its next generation. Merges must not run meanwhile."""
+    n = last_number(spark, f"{path}/ledger") + 1
+    _state(spark, path).write.mode("overwrite").parquet(f"{path}/generation={n}")
+    record_number(spark, f"{path}/ledger", n)
 
 
 def apply_pending_days(clean_events: DataFrame, path: str, until_day: str | None = None) -> DataFrame:
-    """Merge every clean event whose ingest day (UTC) is not yet applied, up to ``until_day``.
+    """Merge the clean events of every ingest day (UTC) that has new ones, up to ``until_day``.
 
-    The days are the batches: a day recorded in the ledger is never applied again.
+    Each merged day is recorded with its number of events. A day is merged again when that
+    number has changed, so events that reach a day after its first merge are not lost.
     Returns the table's current ratings after the run.
     """
     spark = clean_events.sparkSession
-    table = current_table(spark, path)
-    events = clean_events.withColumn("batch", utc_day(F.col("ingested_at")).cast("string"))
+    events = clean_events.withColumn("day", utc_day(F.col("ingested_at")))
     if until_day is not None:
-        events = events.where(F.col("batch") <= F.lit(until_day))
-    pending = events.join(table.applied(), "batch", "left_anti")
-    days = pending.select("batch").distinct()
-    if not days.isEmpty():
-        merge_events(pending, table, days)
-    return read_current(spark, path)
+        events = events.where(F.col("day") <= F.lit(until_day).cast("date"))
+    counts = events.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    merged = read_if_written(spark, f"{path}/days", "day date, n bigint")
+    # One row per day; kept, because the ledger below changes what a second look would find.
+    pending = spark.createDataFrame(counts.join(merged, ["day", "n"], "left_anti").collect(), "day date, n bigint")
+    if not pending.isEmpty():
+        merge_events(events.join(pending, "day", "left_semi"), f"{path}/ratings")
+        pending.coalesce(1).write.mode("append").parquet(f"{path}/days")
+    return read_current(spark, f"{path}/ratings")

@@ -29,7 +29,7 @@ K = recommend.DEFAULT_K
 REG = sc.DEFAULT_REG
 
 # Users who rated at or after this instant count as recent raters.
-RECENT_CUTOFF = "2026-12-01 00:00:00"
+RECENT_CUTOFF = "2026-12-01 00:00:00+00:00"
 
 
 def _t(spark: SparkSession, sf_dir: str) -> Tables:

@@ -260,13 +260,13 @@ def expand_ratings_fractal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fractally expanded current ratings, id range checked, written as a table."""
     from ratingkit.plans.writes import write_table
 
-    expanded = expand_fractal(_current(spark, sf_dir).select("user_id", "movie_id", "rating"), DEFAULT_PATTERN)
+    expanded = expand_fractal(cut_lineage(_current(spark, sf_dir).select("user_id", "movie_id", "rating")), DEFAULT_PATTERN)
     return write_table(expanded, new_run_dir(spark, "expanded"))
 
 
 def fractal_expand_and_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scaling run: expand current ratings, then fit and evaluate: ``n_ratings, n_users, n_movies, mse``."""
-    expanded = cut_lineage(expand_fractal(_current(spark, sf_dir).select("user_id", "movie_id", "rating")))
+    expanded = cut_lineage(expand_fractal(cut_lineage(_current(spark, sf_dir).select("user_id", "movie_id", "rating"))))
     shape = prof.profile_ratings(expanded).first()
     mse = fit_and_evaluate(expanded).first()["mse"]
     return spark.createDataFrame(

@@ -1,12 +1,11 @@
-"""Structured Streaming jobs over landing folders of log and export-line files.
-
-Every job keeps its progress (offsets of files already read, operator state) in a
-checkpoint location, and writes through ``foreachBatch`` sinks that are idempotent per
-micro-batch: outputs are keyed by batch id and overwritten, or recorded in a ledger and
-skipped when already applied. A restart after a stop therefore resumes from the first
-unfinished batch and neither loses nor repeats data. Runs use the ``availableNow``
-trigger (process everything that has landed, then stop), the shape of a scheduled
-incremental job; the same plans run continuously with a processing-time trigger.
+"""Structured Streaming jobs over folders of log and export-line files.
+
+A job keeps the files it has read in a checkpoint location and writes through
+``foreachBatch``. No sink depends on batch numbers or on the order of arrival: merging takes
+a maximum, lists are replaced for the users of a batch, scored events are added once. So a
+batch may be repeated, and a new checkpoint on an existing table changes nothing that is
+already there. Runs use the ``availableNow`` trigger (process everything that has landed,
+then stop), the shape of a scheduled incremental job.
 """
 
 from __future__ import annotations
@@ -17,14 +16,15 @@ from pyspark.sql import functions as F
 from ratingkit.functions.time import utc_day
 from ratingkit.functions.vectors import DEFAULT_RANK, dot
 from ratingkit.operators import events as ev
-from ratingkit.operators.events import narrow_id
 from ratingkit.operators.solve import solve_users
 from ratingkit.plans import ingest, merge, recommend
-from ratingkit.plans.merge import SnapshotTable
+from ratingkit.plans.merge import SnapshotTable, read_if_written
+from ratingkit.plans.workspace import cut_lineage
+from ratingkit.plans.writes import write_partitions
 from ratingkit.streaming.sources import lines_stream, log_stream
 
-# How far apart copies of a replayed log row may arrive (they share ``ingested_at``).
-REPLAY_WINDOW = "7 days"
+EVENT_SCHEMA = "rating_id bigint, day date, sq_err double, ingest_day date"
+DAILY_SCHEMA = "day date, n bigint, sse double, ingest_day date"
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -40,12 +40,12 @@ def _run(query_writer, checkpoint: str) -> None:
 def ingest_lines_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 8):
     """Parse export lines as files land: ratings and quarantined lines under ``out``.
 
-    Each micro-batch is written to ``out/batch_id=<id>`` (overwritten if the batch is
-    re-run), so the tables never hold a batch twice. Returns ``(ratings, rejected)``.
+    An export file arrives whole, and its lines replace what is stored of that file, so a
+    repeated batch doesn't double them. Returns ``(ratings, rejected)``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest.write_line_tables(batch, f"{out}/batch_id={batch_id}")
+        ingest.replace_line_files(batch, out)
 
     _run(lines_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
     return read_lines_output(spark, out)
@@ -59,8 +59,9 @@ def read_lines_output(spark: SparkSession, out: str):
 # --- current ratings ---------------------------------------------------------------
 
 
-def _classify(batch: DataFrame, movies: DataFrame) -> DataFrame:
-    return ev.classify_events(batch, movies)
+def _clean(batch: DataFrame, movies: DataFrame) -> DataFrame:
+    """The valid events of a batch."""
+    return ev.in_catalog(ev.row_valid_events(batch), movies)
 
 
 def current_ratings_stream(
@@ -68,32 +69,16 @@ def current_ratings_stream(
 ) -> DataFrame:
     """Maintain current ratings from log files as they land; returns the table's current ratings.
 
-    Each micro-batch is validated (rejects go to ``table/quarantine``), reduced to the
-    latest event per pair and merged into the snapshot table of
-    :mod:`ratingkit.plans.merge`, which keeps clears as tombstones. No watermark is
-    used, so an event is never dropped for arriving late; replays change nothing.
+    Of each micro-batch the latest clean event per pair is merged into the table of
+    :mod:`ratingkit.plans.merge`, which keeps clears. No event is dropped for arriving late,
+    and replays change nothing.
     """
-    state = merge.current_table(spark, f"{table}/state")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
-        if state.is_applied(key):
-            return
-        classified = _classify(batch, movies)
-        classified.where(F.col("reason").isNotNull()).select("rating_id", "user_id", "movie_id", "rating", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{table}/quarantine/batch_id={batch_id}")
-        clean = classified.where(F.col("reason").isNull()).select(
-            narrow_id(F.col("user_id")).alias("user_id"),
-            narrow_id(F.col("movie_id")).alias("movie_id"),
-            "rating",
-            "rated_at",
-            "rating_id",
-        )
-        merge.merge_events(clean, state, spark.createDataFrame([(key,)], "batch string"))
+        merge.merge_events(_clean(batch, movies), table)
 
     _run(log_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
-    return merge.read_current(spark, f"{table}/state")
+    return merge.read_current(spark, table)
 
 
 # --- daily model error -------------------------------------------------------------
@@ -110,41 +95,39 @@ def daily_error_stream(
     rank: int = DEFAULT_RANK,
     max_files: int = 8,
 ) -> DataFrame:
-    """Count and MSE of a stored model's predictions per UTC day of ``rated_at``.
+    """Count and MSE of a stored model's predictions per UTC day of ``rated_at``: ``day, n, mse``.
 
-    Valid, non-clear events are de-duplicated on ``rating_id`` within a watermark on
-    ``ingested_at`` (replayed rows are whole copies, so they share it), joined to the
-    static vector tables, and summed per day. Days are few, so the aggregate state is
-    small and kept without a watermark: late events still land in their day. Each
-    micro-batch rewrites the per-day result table. Returns ``day, n, mse``.
+    Every clean event with a rating counts once, however late it arrives. A replay shares its
+    ``ingested_at`` with the first copy, so scored events are stored by day of ingest, and a
+    batch is only compared with the days that it touches. The sums of those days are then
+    replaced, and the result adds up the sums.
     """
-    catalog = movies.select(F.col("movie_id").cast("long").alias("movie_id")).distinct()
-    events = log_stream(spark, landing, max_files)
-    valid = (
-        events.where(ev.row_checks_pass(events) & F.col("rating").isNotNull())
-        .join(catalog, "movie_id", "left_semi")
-        .withWatermark("ingested_at", REPLAY_WINDOW)
-        .dropDuplicatesWithinWatermark(["rating_id"])
-        .select(
-            narrow_id(F.col("user_id")).alias("user_id"),
-            narrow_id(F.col("movie_id")).alias("movie_id"),
-            "rating",
-            "rated_at",
-        )
-    )
-    scored = valid.join(user_vecs.withColumnRenamed("vec", "uv"), "user_id").join(
-        movie_vecs.withColumnRenamed("vec", "mv"), "movie_id"
-    )
-    err = F.col("rating") - dot(F.col("uv"), F.col("mv"), rank)
-    daily = scored.groupBy(utc_day(F.col("rated_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("day", "n", (F.col("sse") / F.col("n")).alias("mse")).write.mode("overwrite").parquet(out)
+        rated = _clean(batch, movies).where("rating IS NOT NULL").dropDuplicates(["rating_id"])
+        scored = rated.join(user_vecs.withColumnRenamed("vec", "uv"), "user_id").join(
+            movie_vecs.withColumnRenamed("vec", "mv"), "movie_id"
+        )
+        err = F.col("rating") - dot(F.col("uv"), F.col("mv"), rank)
+        events = cut_lineage(
+            scored.select(
+                "rating_id",
+                utc_day(F.col("rated_at")).alias("day"),
+                (err * err).alias("sq_err"),
+                utc_day(F.col("ingested_at")).alias("ingest_day"),
+            )
+        )
+        days = events.select("ingest_day").distinct()
+        known = read_if_written(spark, f"{out}/events", EVENT_SCHEMA).join(F.broadcast(days), "ingest_day", "left_semi")
+        new = events.join(known.select("ingest_day", "rating_id"), ["ingest_day", "rating_id"], "left_anti")
+        new.write.mode("append").partitionBy("ingest_day").parquet(f"{out}/events")
+        stored = read_if_written(spark, f"{out}/events", EVENT_SCHEMA).join(F.broadcast(days), "ingest_day", "left_semi")
+        sums = stored.groupBy("ingest_day", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_err").alias("sse"))
+        write_partitions(sums, f"{out}/sums", ["ingest_day"])
 
-    _run(daily.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out)
+    _run(log_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    sums = read_if_written(spark, f"{out}/sums", DAILY_SCHEMA).groupBy("day").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    return sums.select("day", "n", (F.col("sse") / F.col("n")).alias("mse"))
 
 
 # --- fold-in and recommendations for new users -------------------------------------
@@ -169,46 +152,30 @@ def new_users_stream(
 ):
     """Keep fold-in vectors (and, with ``k``, top-k lists) of users unknown to a model current.
 
-    Per micro-batch: merge the events into the current-ratings state; take the users of
-    the batch that the model does not know; re-solve their vectors from their full
-    current ratings and replace their rows in the folded-users table; with ``k``, also
-    replace their recommendation lists. Users left without a usable rating lose their
-    rows. Each table has its own ledger, so a batch interrupted between the commits is
-    completed on restart. Returns ``(folded, lists)``; ``lists`` is None without ``k``.
+    Per micro-batch: drop the events of known users and merge the rest into the
+    current-ratings state; solve the vectors of the batch's users anew from all their current
+    ratings and replace their rows; with ``k``, replace their recommendation lists too. Users
+    left without a usable rating lose their rows. Returns ``(folded, lists)``; ``lists`` is
+    None without ``k``.
     """
-    state = merge.current_table(spark, f"{table}/state")
+    state = f"{table}/state"
     folded_table = SnapshotTable(spark, f"{table}/folded", FOLDED_SCHEMA)
     lists_table = SnapshotTable(spark, f"{table}/lists", LISTS_SCHEMA)
     known = known_users.select("user_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
-        keys = spark.createDataFrame([(key,)], "batch string")
-        clean = _classify(batch, movies).where(F.col("reason").isNull())
-        if not state.is_applied(key):
-            merge.merge_events(
-                clean.select(
-                    narrow_id(F.col("user_id")).alias("user_id"),
-                    narrow_id(F.col("movie_id")).alias("movie_id"),
-                    "rating",
-                    "rated_at",
-                    "rating_id",
-                ),
-                state,
-                keys,
-            )
-        touched = clean.select(narrow_id(F.col("user_id")).alias("user_id")).distinct().join(known, "user_id", "left_anti")
-        current = merge.read_current(spark, f"{table}/state")
-        if not folded_table.is_applied(key):
-            solved = solve_users(current.join(touched, "user_id", "left_semi"), movie_vecs, reg, rank)
-            new_rows = solved.select("user_id", F.lit(version).cast("bigint").alias("model_version"), "features", "n_ratings")
-            kept = folded_table.read().join(touched, "user_id", "left_anti")
-            folded_table.commit(kept.unionByName(new_rows), keys)
-        if k is not None and not lists_table.is_applied(key):
-            vectors = folded_table.read().join(touched, "user_id", "left_semi").select("user_id", F.col("features").alias("vec"))
-            lists = recommend.recommend_movies(vectors, movie_vecs, k, rated=current.join(touched, "user_id", "left_semi"))
+        clean = cut_lineage(_clean(batch, movies).join(known, "user_id", "left_anti"))
+        merge.merge_events(clean, state)
+        touched = clean.select("user_id").distinct()
+        current = cut_lineage(merge.read_current(spark, state).join(touched, "user_id", "left_semi"))
+        solved = cut_lineage(solve_users(current, movie_vecs, reg, rank))
+        new_rows = solved.select("user_id", F.lit(version).cast("bigint").alias("model_version"), "features", "n_ratings")
+        folded_table.commit(folded_table.read().join(touched, "user_id", "left_anti").unionByName(new_rows))
+        if k is not None:
+            vectors = solved.select("user_id", F.col("features").alias("vec"))
+            lists = recommend.recommend_movies(vectors, movie_vecs, k, rated=current)
             kept = lists_table.read().join(touched, "user_id", "left_anti")
-            lists_table.commit(kept.unionByName(lists.select(*recommend.LIST_COLUMNS)), keys)
+            lists_table.commit(kept.unionByName(lists.select(*recommend.LIST_COLUMNS)))
 
     _run(log_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
     lists = lists_table.read() if k is not None else None

@@ -17,8 +17,11 @@ RATING_LINES_SCHEMA = "file_name string, line_no bigint, value string"
 
 
 def stream_files(spark: SparkSession, folder: str, schema: str, max_files: int = 8) -> DataFrame:
-    """A stream of the rows of Parquet files landing in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
+    """A stream of the rows of Parquet files landing in ``folder``, or of one file of that path.
+
+    A stream's source must be a folder or a pattern; the pattern also fits a single file.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{folder}*")
 
 
 def log_stream(spark: SparkSession, folder: str, max_files: int = 8) -> DataFrame:

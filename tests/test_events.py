@@ -2,7 +2,7 @@ import datetime as dt
 import random
 
 from ratingkit.operators import events as ev
-from ratingkit.plans import merge
+from ratingkit.plans import ingest, merge
 
 UTC = dt.timezone.utc
 LOG_SCHEMA = (
@@ -76,7 +76,15 @@ def test_merge_any_order_and_idempotent(spark, scratch):
     # A different grouping and order of batches gives the same table.
     rows = clean.collect()
     random.Random(3).shuffle(rows)
-    table2 = merge.current_table(spark, f"{scratch}/current2")
+    table2 = f"{scratch}/current2"
     for chunk in (rows[:4], rows[4:]):
-        merge.merge_events(spark.createDataFrame(chunk, clean.schema), table2, spark.createDataFrame([("x",)], "batch string"))
+        merge.merge_events(spark.createDataFrame(chunk, clean.schema), table2)
     assert sorted(tuple(r) for r in merge.read_current(spark, f"{scratch}/current2").collect()) == expected
+
+
+def test_empty_inputs_give_empty_tables(spark, scratch):
+    clean, rejected = ingest.write_event_tables(make_log(spark).limit(0), movies_df(spark), f"{scratch}/events")
+    ratings, bad = ingest.write_line_tables(
+        spark.createDataFrame([], "file_name string, line_no bigint, value string"), f"{scratch}/lines"
+    )
+    assert [t.count() for t in (clean, rejected, ratings, bad)] == [0, 0, 0, 0]

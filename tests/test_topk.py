@@ -62,7 +62,7 @@ def test_approximate_search_recall_and_exact_scores(spark):
     qdf = spark.createDataFrame(list(q.items()), "qid int, vec array<double>")
     idf = spark.createDataFrame(list(items.items()), "iid int, vec array<double>")
     edf = spark.createDataFrame(sorted(exclude), "qid int, iid int")
-    got = approx_top_k_inner_product(qdf, idf, 10, exclude=edf, rank=4, min_candidates=1).collect()
+    got = approx_top_k_inner_product(qdf, idf, 10, exclude=edf, rank=4).collect()
     expected = brute_force(q, items, 10, exclude)
     by_q = {}
     for r in got:
