@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratingkit.plans.workspace import new_run_dir
 
 # Characters of text that one vectorized step works on; longer texts are steps of their own.
 STEP_CHARS = 1 << 20
+# Rows of narrow tables, of tens of bytes each, that may be copied to every executor.
+BROADCAST_ROWS = 200_000
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -23,6 +27,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, which should be stored, marked for broadcasting if it has few rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def texts_of(column: pa.Array) -> Iterator[str]:
+    """The texts of a column, null as empty, taken out of Arrow a few at a time."""
+    for start in range(0, len(column), 256):
+        for text in column.slice(start, 256).to_pylist():
+            yield text or ""
+
+
 def steps(texts: Iterable[str]) -> Iterator[list[str]]:
     """Cut a sequence of texts into runs of about ``STEP_CHARS`` characters, keeping order and whole texts."""
     step: list[str] = []

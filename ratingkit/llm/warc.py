@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingkit.llm.common import stored
+from ratingkit.llm.common import broadcast_if_small, stored
 from ratingkit.plans.workspace import cut_lineage
 
 BEGIN = "WARC/1.0\r\n"
@@ -50,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
     shared = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n")
     )
-    rows = rows.join(shared.where("n > 1").drop("n"), "digest", "left")
+    rows = rows.join(broadcast_if_small(cut_lineage(shared.where("n > 1").drop("n"))), "digest", "left")
     # Payloads below the limit never equal longer ones, so they find no partner here.
     revisit = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
     http = F.concat(
@@ -149,15 +149,21 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     blocks = found.groupBy("file", "block").agg(F.sum("size").alias("size"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = blocks.select("file", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    placed = found.join(bases, ["file", "block"]).select(
+    placed = found.join(broadcast_if_small(cut_lineage(bases)), ["file", "block"]).select(
         "file", "block", (F.col("base") + F.col("at")).alias("at"), (F.col("base") + F.col("next")).alias("next"), "chunk"
     )
     nodes = cut_lineage(placed.drop("chunk"))
     chain = _on_chain(nodes).withColumn("real", F.lit(True))
     so_far = Window.partitionBy("file").orderBy("at")
     owner = F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(so_far)
-    owners = nodes.join(chain, ["file", "at"], "left").select("file", "at", owner.alias("record")).where("record IS NOT NULL")
-    pieces = placed.join(owners, ["file", "at"]).groupBy("file", "record").agg(
+    owners = nodes.join(chain, ["file", "at"], "left").select("file", "at", owner.alias("record"))
+    # Look-alikes, and the records that hold them. All other records are complete as they were read.
+    inside = cut_lineage(owners.where("record IS NULL OR record <> at"))
+    holders = inside.where("record IS NOT NULL").select("file", F.col("record").alias("at"), "record").distinct()
+    parts = cut_lineage(inside.union(holders).withColumn("part", F.lit(True)))
+    sorted_out = placed.join(broadcast_if_small(parts), ["file", "at"], "left")
+    complete = sorted_out.where("part IS NULL").select("file", F.col("at").alias("record"), "chunk")
+    pieces = sorted_out.where("part AND record IS NOT NULL").groupBy("file", "record").agg(
         F.sort_array(F.collect_list(F.struct("at", "chunk"))).alias("chunks")
     )
     begin = F.lit(BEGIN).cast("binary")
@@ -176,7 +182,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         fields = pa.map_(pa.string(), pa.string())
         return pa.array(out, pa.struct([("headers", fields), ("http_headers", fields), ("payload", pa.binary())]))
 
-    parsed = pieces.select("file", (F.col("record") - len(BEGIN)).alias("offset"), parse.asNondeterministic()(whole).alias("parsed"))
+    records = complete.union(pieces.select("file", "record", whole))
+    parsed = records.select("file", (F.col("record") - len(BEGIN)).alias("offset"), parse.asNondeterministic()("chunk").alias("parsed"))
     return parsed.select("file", "offset", "parsed.*")
 
 
