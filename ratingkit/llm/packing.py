@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratingkit.llm.common import steps, stored
+from ratingkit.llm.common import steps, stored, texts_of
 
 CAPACITY = 2048
 LANE_ROWS = 100_000
@@ -141,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             done = 0
-            for step in steps(t or "" for t in batch.column(1).to_pylist()):
+            for step in steps(texts_of(batch.column(1))):
                 tokens, owners, pieces = [], [], []
                 for i, ids in enumerate(tokenizer.encode(step)):
                     ids += closing

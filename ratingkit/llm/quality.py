@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingkit.llm.common import steps
+from ratingkit.llm.common import steps, texts_of
 
 MIN_WORDS = 50
 MIN_WORDS_FOR_HISTOGRAM = 200
@@ -212,7 +212,7 @@ def judge(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     @F.arrow_udf("struct<" + ",".join(f"{name}:{kind}" for name, kind in MEASURES.items()) + ">")
     def measured(texts: pa.Array) -> pa.Array:
         parts: dict[str, list] = {name: [] for name in MEASURES}
-        for step in steps(t or "" for t in texts.to_pylist()):
+        for step in steps(texts_of(texts)):
             for name, values in measure(step, shared.value).items():
                 parts[name] += values
         return pa.StructArray.from_arrays([pa.array(v, _ARROW[MEASURES[k]]) for k, v in parts.items()], list(parts))

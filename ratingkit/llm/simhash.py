@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingkit.llm.common import steps, stored
+from ratingkit.llm.common import steps, stored, texts_of
 from ratingkit.plans.workspace import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        parts = [fingerprints(step, shingle_words) for step in steps(t or "" for t in texts.to_pylist())]
+        parts = [fingerprints(step, shingle_words) for step in steps(texts_of(texts))]
         return pa.array(np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64))
 
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("value")), "simhash")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.common import steps
+from ratingkit.llm.common import steps, texts_of
 
 PARAGRAPH_WORDS = 32
 CELLS = 16
@@ -144,7 +144,7 @@ def compare_versions(versions: DataFrame, others: list[str]) -> DataFrame:
     def compare(*texts: pa.Array) -> pa.Array:
         out: list[list] = [[] for _ in names]
         done = 0
-        for step in steps(t or "" for t in texts[0].to_pylist()):
+        for step in steps(texts_of(texts[0])):
             own = [paragraph_digests(t) for t in step]
             out[0] += fingerprints(own)
             for i, column in enumerate(texts[1:], 1):
