@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.operators.topk import DEFAULT_BLOCK_SIZE, _block_of, score_cells, top_k_inner_product
+from ratingkit.operators.topk import QUERY_BLOCK, _block_of, score_cells, top_k_inner_product
 from ratingkit.plans.workspace import cut_lineage
 
 
@@ -36,7 +36,7 @@ def approx_top_k_inner_product(
     n_clusters: int | None = None,
     probes: int | None = None,
     seed: int = 42,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    query_block: int = QUERY_BLOCK,
 ) -> DataFrame:
     """Approximate best ``k`` items per query; same inputs and output as the exact kernel.
 
@@ -76,7 +76,7 @@ def approx_top_k_inner_product(
     )
     probed = top_k_inner_product(bounded, summaries, p).select("qid", F.col("iid").alias("cluster"))
 
-    n_qb = max(1, math.ceil(n_queries * p / c / block_size))
+    n_qb = max(1, math.ceil(n_queries * p / c / query_block))
     query_cells = probed.join(queries.select("qid", "vec"), "qid").select(
         _block_of(F.col("qid"), n_qb).alias("qb"), F.col("cluster").alias("ib"), "qid", "vec"
     )
@@ -92,5 +92,5 @@ def approx_top_k_inner_product(
     complete = found.groupBy("qid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("qid")
     short = queries.join(complete, "qid", "left_anti")
     short_excluded = None if exclude is None else exclude.join(short.select("qid"), "qid", "left_semi")
-    exact = top_k_inner_product(short, items, k, exclude=short_excluded, block_size=block_size)
+    exact = top_k_inner_product(short, items, k, exclude=short_excluded, query_block=query_block)
     return found.join(complete, "qid", "left_semi").unionByName(exact)

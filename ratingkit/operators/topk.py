@@ -2,24 +2,25 @@
 
 Listing each user's best movies scores every (user, movie) pair, so the work is the
 product of the two factor matrices. It is laid out the way distributed matrix
-multiplication is: both sides are hashed into blocks of at most ``block_size`` ids, every
-(query block, item block) cell of the grid becomes one group, and a pandas function
-scores the cell as one dense ``Q @ I.T`` product with numpy. Inside the cell, excluded
-pairs (for example movies the user already rated) are masked and only the best ``k``
-items per query are emitted. A final ``row_number`` window keeps the best ``k`` of each
+multiplication is: both sides are hashed into blocks, and every (query block, item block)
+cell of the grid becomes one group. A pandas function scores the cell in small tiles of
+``Q @ I.T`` and keeps a running best ``k`` per query, so the cells can be large while the
+scores held at a time stay few. A final ``row_number`` window keeps the best ``k`` of each
 query's ``k * n_item_blocks`` candidates.
 
 Properties that matter at scale:
 
-- no pair is ever materialized as a row: a cell emits at most ``k`` rows per query;
-- every group holds at most ``block_size`` queries, ``block_size`` items and the
+- no pair is ever materialized as a row: a cell emits at most ``k`` rows per query, and
+  with tens of thousands of items per block a query has few cells;
+- every group holds about ``query_block`` queries, ``item_block`` items and the
   exclusions of that cell, whatever the skew of the data (a heavy user's exclusions
   are spread over all item blocks);
 - each query vector is replicated once per item block and each item once per query
   block, as in a block-matrix multiply; nothing is broadcast and nothing passes
-  through the driver except the two block counts.
+  through the driver except the two counts.
 
-Ties are broken by the smaller item id, both inside a cell and across cells.
+Ties are broken by the smaller item id, both inside a cell and across cells. Scores that
+are not finite are never listed.
 """
 
 from __future__ import annotations
@@ -31,7 +32,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1024
+# Most queries and items of a cell, on average.
+QUERY_BLOCK = 16_384
+ITEM_BLOCK = 65_536
+# Small inputs are cut into smaller query blocks, down to this, until every core has a cell.
+LEAST_QUERY_BLOCK = 512
+# Queries and items scored in one matrix product.
+TILE_QUERIES = 1024
+TILE_ITEMS = 4096
 
 _CELL_SCHEMA = "qb int, ib int, kind int, a int, b int, vec array<double>"
 _OUT_SCHEMA = "qid int, iid int, score double"
@@ -43,6 +51,30 @@ def _block_of(col, n_blocks: int):
     return F.pmod(F.xxhash64(col), F.lit(n_blocks)).cast("int")
 
 
+def _merge_best(best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best scores per row, and their ids, of those kept so far and a further tile.
+
+    ``ids`` are ascending and greater than all before, so the column order settles ties.
+    """
+    k = best.shape[1]
+    joined = np.concatenate([best, scores], axis=1)
+    least = np.partition(joined, -k, axis=1)[:, -k]
+    row, col = np.nonzero(joined >= least[:, None])
+    values = joined[row, col]
+    order = np.lexsort((-values, row))
+    # Each row has k candidates at least, more if some tie with the last.
+    first = np.searchsorted(row, np.arange(len(joined)))
+    take = order[first[:, None] + np.arange(k)]
+    col = col[take]
+    new_ids = np.where(col < k, np.take_along_axis(best_ids, np.minimum(col, k - 1), axis=1), ids[np.maximum(col - k, 0)])
+    return values[take], new_ids
+
+
+def _vectors(rows: pd.DataFrame, normalize: bool) -> np.ndarray:
+    vecs = np.stack(rows["vec"].to_numpy()).astype(np.float64)
+    return vecs / np.linalg.norm(vecs, axis=1, keepdims=True) if normalize else vecs
+
+
 def _cell_top_k(k: int, exclude_self: bool, normalize: bool):
     """The per-cell scoring function for ``applyInPandas``."""
 
@@ -53,34 +85,38 @@ def _cell_top_k(k: int, exclude_self: bool, normalize: bool):
             return pd.DataFrame({"qid": [], "iid": [], "score": []}).astype(
                 {"qid": "int32", "iid": "int32", "score": "float64"}
             )
-        q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
-        m = np.stack(items["vec"].to_numpy()).astype(np.float64)
-        if normalize:
-            q = q / np.linalg.norm(q, axis=1, keepdims=True)
-            m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        scores = q @ m.T
+        q, m = _vectors(queries, normalize), _vectors(items, normalize)
         qids = queries["a"].to_numpy(dtype=np.int64)
         iids = items["a"].to_numpy(dtype=np.int64)
         excluded = pdf[pdf["kind"] == _EXCLUDE]
-        if not excluded.empty:
-            rows = pd.Index(qids).get_indexer(excluded["a"].to_numpy(dtype=np.int64))
-            cols = pd.Index(iids).get_indexer(excluded["b"].to_numpy(dtype=np.int64))
-            hit = (rows >= 0) & (cols >= 0)
-            scores[rows[hit], cols[hit]] = -np.inf
+        rows = pd.Index(qids).get_indexer(excluded["a"].to_numpy(dtype=np.int64))
+        cols = pd.Index(iids).get_indexer(excluded["b"].to_numpy(dtype=np.int64))
         if exclude_self:
-            cols = pd.Index(iids).get_indexer(qids)
-            hit = cols >= 0
-            scores[np.nonzero(hit)[0], cols[hit]] = -np.inf
-        take = min(k, scores.shape[1])
-        # Items are in ascending id order, so a stable sort on -score breaks ties by id.
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        best = np.take_along_axis(scores, order, axis=1)
-        keep = np.isfinite(best)
-        out_q = np.repeat(qids, take).reshape(-1, take)[keep]
-        out_i = iids[order][keep]
-        return pd.DataFrame(
-            {"qid": out_q.astype("int32"), "iid": out_i.astype("int32"), "score": best[keep]}
-        )
+            rows = np.append(rows, np.arange(len(qids)))
+            cols = np.append(cols, pd.Index(iids).get_indexer(qids))
+        hit = (rows >= 0) & (cols >= 0)
+        rows, cols = rows[hit], cols[hit]
+        by_row = np.argsort(rows, kind="stable")
+        rows, cols = rows[by_row], cols[by_row]
+
+        parts = []
+        for top in range(0, len(qids), TILE_QUERIES):
+            block = q[top : top + TILE_QUERIES]
+            own = slice(*np.searchsorted(rows, [top, top + len(block)]))
+            best = np.full((len(block), k), -np.inf)
+            best_ids = np.zeros((len(block), k), dtype=np.int64)
+            for left in range(0, len(iids), TILE_ITEMS):
+                scores = block @ m[left : left + TILE_ITEMS].T
+                scores[~np.isfinite(scores)] = -np.inf
+                inside = (cols[own] >= left) & (cols[own] < left + TILE_ITEMS)
+                scores[rows[own][inside] - top, cols[own][inside] - left] = -np.inf
+                best, best_ids = _merge_best(best, best_ids, scores, iids[left : left + TILE_ITEMS])
+            keep = np.isfinite(best)
+            owner = np.repeat(qids[top : top + len(block)], keep.sum(axis=1))
+            parts.append(
+                pd.DataFrame({"qid": owner.astype("int32"), "iid": best_ids[keep].astype("int32"), "score": best[keep]})
+            )
+        return pd.concat(parts, ignore_index=True)
 
     return score_cell
 
@@ -133,21 +169,24 @@ def top_k_inner_product(
     exclude: DataFrame | None = None,
     exclude_self: bool = False,
     normalize: bool = False,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    query_block: int = QUERY_BLOCK,
+    item_block: int = ITEM_BLOCK,
 ) -> DataFrame:
     """Best ``k`` items per query by inner product (cosine with ``normalize``).
 
     ``queries``: ``(qid INT, vec ARRAY)``; ``items``: ``(iid INT, vec ARRAY)``;
     ``exclude``: optional ``(qid, iid)`` pairs that must not be returned. Returns
     ``qid, position (1..k), iid, score``, ranked by score descending then ``iid``.
+    Both sides are read twice, to count and to score, so computed vectors should be stored.
     """
     n_queries = queries.count()
     n_items = items.count()
     spark = queries.sparkSession
     if n_queries == 0 or n_items == 0:
         return spark.createDataFrame([], "qid int, position int, iid int, score double")
-    n_qb = max(1, math.ceil(n_queries / block_size))
-    n_ib = max(1, math.ceil(n_items / block_size))
+    n_ib = math.ceil(n_items / item_block)
+    for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_ib)
+    n_qb = max(math.ceil(n_queries / query_block), min(for_all_cores, math.ceil(n_queries / LEAST_QUERY_BLOCK)))
     query_cells = queries.select(
         _block_of(F.col("qid"), n_qb).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),

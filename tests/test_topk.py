@@ -19,8 +19,8 @@ def brute_force(q, items, k, exclude=(), exclude_self=False, normalize=False):
     return out
 
 
-@pytest.mark.parametrize("block_size", [3, 1024])
-def test_matches_brute_force_with_ties_and_exclusions(spark, block_size):
+@pytest.mark.parametrize("blocks", [{"query_block": 3, "item_block": 5}, {}])
+def test_matches_brute_force_with_ties_and_exclusions(spark, blocks):
     rng = np.random.default_rng(5)
     # Values on a coarse grid produce exact ties that must be broken by the smaller id.
     q = {i: [float(x) for x in rng.integers(-2, 3, 3)] for i in range(17)}
@@ -29,7 +29,7 @@ def test_matches_brute_force_with_ties_and_exclusions(spark, block_size):
     qdf = spark.createDataFrame([(k, v) for k, v in q.items()], "qid int, vec array<double>")
     idf = spark.createDataFrame([(k, v) for k, v in items.items()], "iid int, vec array<double>")
     edf = spark.createDataFrame(sorted(exclude), "qid int, iid int")
-    got = top_k_inner_product(qdf, idf, 4, exclude=edf, block_size=block_size).collect()
+    got = top_k_inner_product(qdf, idf, 4, exclude=edf, **blocks).collect()
     expected = brute_force(q, items, 4, exclude)
     by_q = {}
     for r in sorted(got, key=lambda r: (r["qid"], r["position"])):
@@ -44,7 +44,7 @@ def test_cosine_excludes_self_and_handles_few_candidates(spark):
     vecs = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 1.0]}
     df = spark.createDataFrame(list(vecs.items()), "id int, vec array<double>")
     got = top_k_inner_product(
-        df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "iid"), 10, exclude_self=True, normalize=True, block_size=2
+        df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "iid"), 10, exclude_self=True, normalize=True, query_block=2, item_block=2
     ).collect()
     assert len(got) == 6
     expected = brute_force(vecs, vecs, 10, exclude_self=True, normalize=True)
@@ -52,6 +52,27 @@ def test_cosine_excludes_self_and_handles_few_candidates(spark):
         assert expected[r["qid"]][r["position"] - 1][0] == r["iid"]
 
 
+def test_cell_larger_than_its_tiles(monkeypatch):
+    import pandas as pd
+
+    from ratingkit.operators import topk
+
+    monkeypatch.setattr(topk, "TILE_QUERIES", 4)
+    monkeypatch.setattr(topk, "TILE_ITEMS", 6)
+    rng = np.random.default_rng(3)
+    q = {i: rng.integers(-1, 2, 2).astype(float) for i in range(11)}
+    items = {j: rng.integers(-1, 2, 2).astype(float) for j in range(40)}
+    # Query 0 may see three items only, query 1 none.
+    exclude = {(0, j) for j in range(3, 40)} | {(1, j) for j in range(40)} | {(i, i * 3) for i in range(2, 11)}
+    rows = [(topk._QUERY, i, None, v) for i, v in q.items()] + [(topk._ITEM, j, None, v) for j, v in items.items()]
+    rows += [(topk._EXCLUDE, i, j, None) for i, j in exclude]
+    cell = pd.DataFrame(rows, columns=["kind", "a", "b", "vec"]).sample(frac=1, random_state=1)
+    got = topk._cell_top_k(5, True, False)(cell)
+    expected = brute_force(q, items, 5, exclude, exclude_self=True)
+    for i in q:
+        assert got[got["qid"] == i]["iid"].tolist() == [j for j, _ in expected[i]]
+
+
 def test_approximate_search_recall_and_exact_scores(spark):
     from ratingkit.operators.approx_topk import approx_top_k_inner_product
 
