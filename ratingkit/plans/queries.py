@@ -20,7 +20,8 @@ from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
 from ratingkit.plans import ingest, recommend
-from ratingkit.plans.workspace import new_run_dir
+from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
+from ratingkit.plans.writes import write_table
 from ratingkit.sources import lines as ln
 from ratingkit.sources.tables import Tables
 
@@ -62,8 +63,6 @@ def validate_rating_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only rejected rows are de-duplicated and written; the valid majority is filtered out
     right after classification.
     """
-    from ratingkit.plans.writes import write_table
-
     t = _t(spark, sf_dir)
     return write_table(ev.rejected_events(t.rating_log, t.movies), new_run_dir(spark, "event_quarantine"))
 
@@ -97,8 +96,6 @@ def approx_profile_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clean_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The display catalog, written as a table."""
     t = _t(spark, sf_dir)
-    from ratingkit.plans.writes import write_table
-
     return write_table(ingest.clean_catalog(t.movies), new_run_dir(spark, "clean_movies"))
 
 
@@ -139,6 +136,12 @@ def profile_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prof.profile_ratings(ln.parse_ratings(_t(spark, sf_dir).rating_lines))
 
 
+def rating_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rating volume and mean stars by month of arrival and client."""
+    t = _t(spark, sf_dir)
+    return prof.monthly_drift(ev.classify_events(t.rating_log, t.movies))
+
+
 # --- profiles, samples and splits of current ratings -----------------------------
 
 
@@ -193,8 +196,6 @@ def predict_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scored current ratings, written as a table."""
-    from ratingkit.plans.writes import write_table
-
     return write_table(_score(_t(spark, sf_dir)), new_run_dir(spark, "scored"))
 
 
@@ -247,11 +248,13 @@ def error_by_star_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Top-k unrated movies per user, written as a table clustered by user."""
+    """Top-k unrated movies per user, written as the recommendations table, clustered by user."""
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)
     lists = recommend.recommend_movies(users, movies, K, rated=_current(t))
-    return recommend.write_lists(lists, new_run_dir(spark, "recommendations"))
+    table = recommend.lists_table(spark, lasting_dir(spark, "recommendations", sf_dir))
+    table.commit(recommend.clustered(lists))
+    return table.read()
 
 
 def recommend_top_k_with_rated(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,29 +267,37 @@ def recommend_top_k_with_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)
     lists = recommend.recommend_movies(users, movies, K, rated=_current(t))
-    return recommend.write_lists(recommend.with_titles(lists, t.movies), new_run_dir(spark, "recommendations_display"))
+    display = recommend.clustered(recommend.with_titles(lists, t.movies))
+    return write_table(display, new_run_dir(spark, "recommendations_display"))
 
 
 def recommend_for_recent_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refreshed lists of users with a clean event ingested at or after the cutoff.
 
-    The refreshed lists replace those users' lists in a recommendations table whose
+    The refreshed lists replace those users' lists in the recommendations table, whose
     other lists are kept; the rows returned are the refreshed users' lists.
     """
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)
     clean = ev.in_catalog(ev.row_valid_events(t.rating_log), t.movies)
-    recent = (
-        clean.where(F.col("ingested_at") >= F.to_timestamp(F.lit(RECENT_CUTOFF)))
-        .select("user_id")
-        .distinct()
-        .join(users.select("user_id"), "user_id")
-    )
-    current = _current(t)
-    lists = recommend.recommend_movies(users.join(recent, "user_id", "left_semi"), movies, K, rated=current)
-    base = new_run_dir(spark, "recommendations")
-    refreshed = recommend.write_lists(lists, base + "/refreshed")
-    return refreshed
+    recent = clean.where(F.col("ingested_at") >= F.to_timestamp(F.lit(RECENT_CUTOFF))).select("user_id").distinct()
+    refreshed = cut_lineage(users.join(recent, "user_id"))
+    lists = cut_lineage(recommend.recommend_movies(refreshed, movies, K, rated=_current(t)))
+    table = recommend.lists_table(spark, lasting_dir(spark, "recommendations", sf_dir))
+    recommend.replace_lists(table, lists, refreshed)
+    return lists
+
+
+def recommend_diversity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Coverage, concentration and popularity bias of every stored model's top-k lists."""
+    t = _t(spark, sf_dir)
+    current = cut_lineage(_current(t).select("user_id", "movie_id"))
+    both = t.user_factors.select("model_version").intersect(t.movie_factors.select("model_version"))
+    lists = spark.createDataFrame([], "model_version bigint, user_id int, movie_id int")
+    for version in sorted(r["model_version"] for r in both.collect()):
+        own = recommend.recommend_movies(*_vectors(t, version), K, rated=current)
+        lists = lists.unionByName(own.select(F.lit(version).cast("bigint").alias("model_version"), "user_id", "movie_id"))
+    return recommend.diversity_report(cut_lineage(lists), current, t.movies)
 
 
 def recommend_users_for_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -329,7 +340,6 @@ def _fold_in(t: Tables) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors for users unknown to the stored model, written as a table of folded-in users."""
-    from ratingkit.plans.writes import write_table
 
     t = _t(spark, sf_dir)
     folded = _fold_in(t).select("user_id", F.lit(V).cast("bigint").alias("model_version"), "features", "n_ratings")
@@ -339,7 +349,7 @@ def fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_for_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     _, movies = _vectors(t)
-    folded = _fold_in(t).select("user_id", F.col("features").alias("vec"))
+    folded = cut_lineage(_fold_in(t).select("user_id", F.col("features").alias("vec")))
     return recommend.recommend_movies(folded, movies, K, rated=_current(t))
 
 

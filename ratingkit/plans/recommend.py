@@ -6,14 +6,16 @@ excluded pairs (a user's rated movies) travel with the grid cell they fall in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.text import strip_whitespace
 from ratingkit.functions.vectors import DEFAULT_RANK, squared_norm
 from ratingkit.operators.topk import top_k_inner_product
+from ratingkit.plans.merge import SnapshotTable
 
 DEFAULT_K = 10
+LISTS_SCHEMA = "user_id int, position int, movie_id int, prediction double"
 LIST_COLUMNS = ["user_id", "position", "movie_id", "prediction"]
 
 
@@ -119,16 +121,57 @@ def with_titles(lists: DataFrame, movies: DataFrame) -> DataFrame:
     return lists.join(catalog, "movie_id", "left").select(*LIST_COLUMNS, "title", "genres")
 
 
-def write_lists(lists: DataFrame, path: str, key: str = "user_id") -> DataFrame:
-    """Write a recommendations table clustered by ``key``: range-partitioned and sorted, so
-    the Parquet min/max statistics let a lookup of one key skip all other files."""
-    n = max(1, lists.sparkSession.sparkContext.defaultParallelism)
-    lists.repartitionByRange(n, key).sortWithinPartitions(key, "position").write.mode("overwrite").parquet(path)
-    return lists.sparkSession.read.parquet(path)
+def clustered(lists: DataFrame, key: str = "user_id") -> DataFrame:
+    """``lists`` laid out by ``key``, so that Parquet statistics let a lookup of one key skip all other files."""
+    return lists.repartitionByRange(key).sortWithinPartitions(key, "position")
 
 
-def replace_lists(table: DataFrame, new_lists: DataFrame, users: DataFrame, path: str) -> DataFrame:
-    """A new version of a recommendations table at ``path``: ``users``' lists replaced by
-    ``new_lists`` (dropped when they have none), every other user's list kept as it was."""
-    kept = table.join(users.select("user_id").distinct(), "user_id", "left_anti")
-    return write_lists(kept.select(*LIST_COLUMNS).unionByName(new_lists.select(*LIST_COLUMNS)), path)
+def lists_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The recommendations table kept at ``path``."""
+    return SnapshotTable(spark, path, LISTS_SCHEMA)
+
+
+def replace_lists(table: SnapshotTable, new_lists: DataFrame, users: DataFrame) -> None:
+    """Replace the lists of ``users`` by ``new_lists`` (dropped where they have none); all others stay as they are."""
+    kept = table.read().join(users.select("user_id").distinct(), "user_id", "left_anti")
+    table.commit(clustered(kept.select(*LIST_COLUMNS).unionByName(new_lists.select(*LIST_COLUMNS))))
+
+
+def diversity_report(lists: DataFrame, current: DataFrame, movies: DataFrame) -> DataFrame:
+    """How widely each model's lists spread over the catalog, and how popular the listed movies are.
+
+    ``lists``: ``model_version, user_id, movie_id``. The Gini coefficient of the times each
+    catalog movie is listed is summed over groups of movies listed equally often, of which
+    there are few, so the catalog is never sorted as a whole.
+    """
+    catalog = movies.select(F.col("movie_id").cast("int").alias("movie_id"))
+    popularity = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("popularity"))
+    n, catalog_popularity = catalog.join(popularity, "movie_id", "left").agg(
+        F.count(F.lit(1)), F.avg(F.coalesce("popularity", F.lit(0)))
+    ).first()
+    listed = lists.join(catalog, "movie_id", "left_semi")
+    users = listed.groupBy("model_version").agg(F.count_distinct("user_id").alias("n_users"))
+    times = listed.groupBy("model_version", "movie_id").agg(F.count(F.lit(1)).alias("times")).join(popularity, "movie_id", "left")
+    alike = times.groupBy("model_version", "times").agg(
+        F.count(F.lit(1)).alias("movies"), F.sum(F.col("times") * F.coalesce("popularity", F.lit(0))).alias("popularity")
+    )
+    # Movies listed more often than these; everything else in the catalog ranks below.
+    above = Window.partitionBy("model_version").orderBy(F.desc("times")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = alike.withColumn("above", F.coalesce(F.sum("movies").over(above), F.lit(0)))
+    spread = F.col("times").cast("double") * F.col("movies") * (n - 2 * F.col("above") - F.col("movies"))
+    report = ranked.groupBy("model_version").agg(
+        F.sum(F.col("times") * F.col("movies")).alias("n_listed"),
+        F.sum("movies").alias("n_movies"),
+        F.sum(spread).alias("spread"),
+        F.sum("popularity").alias("popularity"),
+    )
+    return report.join(users, "model_version").select(
+        F.col("model_version").cast("bigint").alias("model_version"),
+        "n_users",
+        "n_listed",
+        "n_movies",
+        (F.col("n_movies") / F.lit(n)).alias("coverage"),
+        (F.col("spread") / (F.lit(n) * F.col("n_listed"))).alias("gini"),
+        (F.col("popularity") / F.col("n_listed")).alias("mean_popularity"),
+        F.lit(catalog_popularity).cast("double").alias("catalog_popularity"),
+    )

@@ -344,6 +344,40 @@ SELECT CAST(cells.a * b.nu + cur.user_id AS INTEGER) AS user_id, CAST(cells.c *
 FROM current cur, b, cells"""
 
 
+RATING_DRIFT_BY_MONTH = f"""WITH {_EVENTS}
+SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS month,
+       lower(trim(source, ' ' || chr(9) || chr(10) || chr(13))) AS source,
+       count(*) FILTER (reason IS NULL AND rating IS NOT NULL) AS n_ratings,
+       count(*) FILTER (reason IS NULL AND rating IS NULL) AS n_clears,
+       count(*) FILTER (reason IS NOT NULL) AS n_rejected,
+       avg(rating) FILTER (reason IS NULL) AS mean_rating
+FROM checked GROUP BY 1, 2"""
+
+RECOMMEND_DIVERSITY_REPORT = f"""WITH {_CURRENT},
+cand AS (
+  SELECT u.model_version, CAST(u.user_id AS INTEGER) AS user_id, CAST(m.movie_id AS INTEGER) AS movie_id,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS score
+  FROM user_factors u JOIN movie_factors m ON u.model_version = m.model_version
+  WHERE (u.user_id, m.movie_id) NOT IN (SELECT (user_id, movie_id) FROM current)
+),
+lists AS (
+  SELECT * FROM cand WHERE movie_id IN (SELECT movie_id FROM movies)
+  QUALIFY row_number() OVER (PARTITION BY model_version, user_id ORDER BY score DESC, movie_id) <= 10
+),
+popular AS (SELECT m.movie_id, count(c.user_id) AS popularity FROM movies m LEFT JOIN current c ON c.movie_id = m.movie_id GROUP BY 1),
+times AS (
+  SELECT v.model_version, p.movie_id, p.popularity, count(l.user_id) AS x
+  FROM (SELECT DISTINCT model_version FROM lists) v CROSS JOIN popular p
+  LEFT JOIN lists l ON l.model_version = v.model_version AND l.movie_id = p.movie_id GROUP BY 1, 2, 3
+),
+by_times AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY x) AS i, count(*) OVER (PARTITION BY model_version) AS n FROM times)
+SELECT r.model_version, (SELECT count(DISTINCT user_id) FROM lists l WHERE l.model_version = r.model_version) AS n_users,
+       CAST(sum(x) AS BIGINT) AS n_listed, count(*) FILTER (x > 0) AS n_movies, count(*) FILTER (x > 0) / count(*) AS coverage,
+       sum((2 * i - n - 1) * x) / (count(*) * sum(x)) AS gini, sum(x * popularity) / sum(x) AS mean_popularity,
+       avg(popularity) AS catalog_popularity
+FROM by_times r GROUP BY r.model_version"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -357,6 +391,8 @@ def reference_sql() -> dict[str, str]:
         "prepare_ratings_export": PREPARE_RATINGS_EXPORT,
         "export_training_csv": EXPORT_TRAINING_CSV,
         "profile_ratings": PROFILE_RATINGS,
+        "rating_drift_by_month": RATING_DRIFT_BY_MONTH,
+        "recommend_diversity_report": RECOMMEND_DIVERSITY_REPORT,
         "user_rating_counts": USER_RATING_COUNTS,
         "movie_rating_stats": MOVIE_RATING_STATS,
         "rating_value_histogram": RATING_VALUE_HISTOGRAM,

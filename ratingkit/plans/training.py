@@ -21,7 +21,8 @@ from ratingkit.operators import scoring as sc
 from ratingkit.operators.als import AlsSettings, factor_tables, fit_als, score_with_model
 from ratingkit.operators.expand import DEFAULT_PATTERN, expand_fractal
 from ratingkit.plans import ingest
-from ratingkit.plans.workspace import cut_lineage, new_run_dir
+from ratingkit.plans.merge import read_if_written
+from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.sources.tables import Tables
 
 SETTINGS = AlsSettings()
@@ -190,6 +191,16 @@ def store_model_version(
     return stored("user_factors"), stored("movie_factors")
 
 
+def add_missing_versions(user_factors: DataFrame, movie_factors: DataFrame, store: str) -> None:
+    """Copy the model versions that a factor store doesn't have yet into it; versions it has stay untouched."""
+    spark = user_factors.sparkSession
+    for name, given, id_col in (("user_factors", user_factors, "user_id"), ("movie_factors", movie_factors, "movie_id")):
+        path = f"{store}/{name}"
+        present = read_if_written(spark, path, "model_version bigint").distinct()
+        missing = given.select(id_col, "features", "trained_at", "model_version").join(present, "model_version", "left_anti")
+        missing.write.mode("append").partitionBy("model_version").parquet(path)
+
+
 def train_model(
     rating_log: DataFrame, movies: DataFrame, run_dir: str, store: str, version: int, settings: AlsSettings = SETTINGS
 ) -> DataFrame:
@@ -276,8 +287,9 @@ def fractal_expand_and_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_model_from_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Production training run stored as model version 20261201 in a factor store."""
+    """Production training run stored as model version 20261201 beside the versions given in the factor tables."""
     t = Tables(spark, sf_dir)
-    run = new_run_dir(spark, "training")
-    return train_model(t.rating_log, t.movies, run, f"{run}/factor_store", NEW_VERSION)
+    store = lasting_dir(spark, "factor_store", sf_dir)
+    add_missing_versions(t.user_factors, t.movie_factors, store)
+    return train_model(t.rating_log, t.movies, new_run_dir(spark, "training"), store, NEW_VERSION)
 

@@ -9,6 +9,7 @@ because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -46,6 +47,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, table: str, source: str) -> str:
+    """The folder of a table that is kept from run to run, one for each folder of input tables."""
+    return f"{output_root(spark)}/{table}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint directory and return a frame reading it.
 

@@ -65,3 +65,39 @@ def test_sweeps_never_raise_the_objective(spark, small):
         row = objective(current, users.withColumnRenamed("vec", "user_vec"), movies.withColumnRenamed("vec", "movie_vec")).first()
         values.append(row["objective"])
     assert values[0] >= values[1] * (1 - 1e-9) and values[1] >= values[2] * (1 - 1e-9)
+
+
+def test_refreshed_lists_replace_only_their_users_lists(spark, scratch):
+    from ratingkit.plans import recommend
+
+    lists = lambda rows: spark.createDataFrame(rows, recommend.LISTS_SCHEMA)
+    users = spark.createDataFrame([(2,), (3,)], "user_id int")
+    table = recommend.lists_table(spark, f"{scratch}/lists")
+    table.commit(lists([(1, 1, 10, 4.0), (2, 1, 10, 3.0), (2, 2, 11, 2.0), (3, 1, 12, 5.0)]))
+    for _ in range(2):
+        recommend.replace_lists(table, lists([(2, 1, 13, 4.5)]), users)
+        assert sorted(map(tuple, table.read().collect())) == [(1, 1, 10, 4.0), (2, 1, 13, 4.5)]
+
+
+def test_recent_raters_are_refreshed_in_the_full_table(spark, small):
+    from ratingkit.plans import recommend
+    from ratingkit.plans.workspace import lasting_dir
+
+    full = {tuple(r)[:3] for r in queries.recommend_top_k(spark, small).collect()}
+    refreshed = {tuple(r)[:3] for r in queries.recommend_for_recent_raters(spark, small).collect()}
+    stored = recommend.lists_table(spark, lasting_dir(spark, "recommendations", small)).read().collect()
+    assert refreshed and refreshed < full
+    assert len(stored) == len(full) and {tuple(r)[:3] for r in stored} == full
+
+
+def test_training_twice_keeps_one_copy_of_each_version(spark, small):
+    from ratingkit.plans.workspace import lasting_dir
+
+    t = Tables(spark, small)
+    for _ in range(2):
+        vectors = training.train_model_from_log(spark, small)
+    store = lasting_dir(spark, "factor_store", small)
+    for side, name in (("user", "user_factors"), ("movie", "movie_factors")):
+        count = lambda df: {r["model_version"]: r["count"] for r in df.groupBy("model_version").count().collect()}
+        expected = count(getattr(t, name)) | {training.NEW_VERSION: vectors.where(F.col("side") == side).count()}
+        assert count(spark.read.parquet(f"{store}/{name}")) == expected
