@@ -25,7 +25,8 @@ from ratingkit.operators.scoring import DEFAULT_REG
 from ratingkit.plans.workspace import cut_lineage
 
 
-def _solver(rank: int, reg: float):
+def system_solver(rank: int, reg: float):
+    """A column function ``(gram, rhs, n)`` that solves ``(gram + reg * n * I) w = rhs`` for each row."""
     iu = np.triu_indices(rank)
 
     @F.pandas_udf("array<double>")
@@ -77,7 +78,7 @@ def solve_side(
     if reg <= 0:
         raise ValueError("reg must be positive so that every system has a unique solution")
     eq = normal_equations(ratings, fixed, solve_col, fixed_col, rank)
-    solve = _solver(rank, reg)
+    solve = system_solver(rank, reg)
     return eq.select(solve_col, solve("gram", "rhs", "n_ratings").alias("features"), "n_ratings")
 
 

@@ -19,7 +19,8 @@ from ratingkit.operators import profile as prof
 from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
-from ratingkit.plans import ingest, recommend
+from ratingkit.operators.explain import explain_lists
+from ratingkit.plans import backtest, ingest, recommend
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.plans.writes import write_table
 from ratingkit.sources import lines as ln
@@ -300,6 +301,28 @@ def recommend_diversity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend.diversity_report(cut_lineage(lists), current, t.movies)
 
 
+def explain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every recommended movie, the user's own rating that speaks most for it."""
+    t = _t(spark, sf_dir)
+    users, movies = _vectors(t)
+    current = cut_lineage(_current(t).select("user_id", "movie_id", "rating"))
+    lists = cut_lineage(recommend.recommend_movies(users, movies, K, rated=current))
+    return explain_lists(lists, current, movies, REG, DEFAULT_RANK)
+
+
+def backtest_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored model's top-k lists as of its training time, measured by what users rated later."""
+    t = _t(spark, sf_dir)
+    trained = t.user_factors.groupBy("model_version").agg(F.unix_micros(F.min("trained_at")).alias("at"))
+    versions = trained.join(t.movie_factors.select("model_version").distinct(), "model_version", "left_semi").collect()
+    columns = "method string, n_users bigint, n_hits bigint, precision double, recall double, mean_rating double"
+    report = spark.createDataFrame([], f"model_version bigint, {columns}")
+    for version, at in sorted(map(tuple, versions)):
+        own = backtest.backtest_lists(t.rating_log, t.movies, *_vectors(t, version), F.timestamp_micros(F.lit(at)), K)
+        report = report.unionByName(own.withColumn("model_version", F.lit(version).cast("bigint")))
+    return report
+
+
 def recommend_users_for_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)

@@ -20,7 +20,9 @@ from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators.als import AlsSettings, factor_tables, fit_als, score_with_model
 from ratingkit.operators.expand import DEFAULT_PATTERN, expand_fractal
+from ratingkit.operators.factors import PREVIOUS_VERSION, movie_vectors, user_vectors
 from ratingkit.plans import ingest
+from ratingkit.plans.backtest import fit_for_release
 from ratingkit.plans.merge import read_if_written
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.sources.tables import Tables
@@ -221,6 +223,9 @@ def train_model(
 # --- named jobs over a folder of tables ------------------------------------------
 
 NEW_VERSION = 20261201
+# The release run: the version it may store, and the end of its training ratings.
+RELEASE_VERSION = 20261202
+RELEASE_CUTOFF = "2026-11-01 00:00:00+00:00"
 
 
 def _parsed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -293,3 +298,18 @@ def train_model_from_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     add_missing_versions(t.user_factors, t.movie_factors, store)
     return train_model(t.rating_log, t.movies, new_run_dir(spark, "training"), store, NEW_VERSION)
 
+
+def retrain_with_release_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on ratings before the cutoff and store the model only if it is no worse than the serving one later on.
+
+    Other stored versions stay untouched, and a rerun replaces the new one.
+    """
+    t = Tables(spark, sf_dir)
+    serving = user_vectors(t.user_factors, PREVIOUS_VERSION, "vec"), movie_vectors(t.movie_factors, PREVIOUS_VERSION, "vec")
+    cutoff = F.to_timestamp(F.lit(RELEASE_CUTOFF))
+    report, users, movies = fit_for_release(t.rating_log, t.movies, *serving, cutoff, SETTINGS)
+    if report.first()["accepted"]:
+        store = lasting_dir(spark, "factor_store", sf_dir)
+        add_missing_versions(t.user_factors, t.movie_factors, store)
+        store_model_version(users, movies, store, RELEASE_VERSION)
+    return report
