@@ -21,6 +21,7 @@ from ratingkit.operators import scoring as sc
 from ratingkit.operators.als import AlsSettings, factor_tables, fit_als, score_with_model
 from ratingkit.operators.expand import DEFAULT_PATTERN, expand_fractal
 from ratingkit.operators.factors import PREVIOUS_VERSION, movie_vectors, user_vectors
+from ratingkit.operators.solve import solve_movies, solve_users
 from ratingkit.plans import ingest
 from ratingkit.plans.backtest import fit_for_release
 from ratingkit.plans.merge import read_if_written
@@ -47,9 +48,12 @@ def fit_and_evaluate(ratings: DataFrame, settings: AlsSettings = SETTINGS, dupli
     occurs ``k`` times by ``k`` per rating, as joining ratings back to predictions by key
     does (``n`` is then the sum of ``k^2``).
     """
-    stored = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
-    model = fit_als(stored, settings)
-    scored = score_with_model(stored, model)
+    return evaluate_fit(cut_lineage(ratings.select("user_id", "movie_id", "rating")), settings, duplicates)
+
+
+def evaluate_fit(stored: DataFrame, settings: AlsSettings = SETTINGS, duplicates: str = "once") -> DataFrame:
+    """:func:`fit_and_evaluate` for ratings that are stored already, which are read as they are."""
+    scored = score_with_model(stored, fit_als(stored, settings))
     if duplicates == "once":
         return sc.mean_squared_error(scored).select("mse", "n")
     if duplicates == "pairwise":
@@ -114,20 +118,23 @@ def cross_validate(current: DataFrame, n_folds: int = N_FOLDS, settings: AlsSett
 def convergence_curve(current: DataFrame, max_iterations: int = 15, reg: float = sc.DEFAULT_REG) -> DataFrame:
     """Objective and in-sample error after each iteration count: ``iterations, n, objective, mse``.
 
-    Each point is the fit stopped after ``t`` iterations (same seed, so the same path).
+    Each point is the fit stopped after ``t`` iterations. Only the first iteration is a fit;
+    the others continue from its vectors, movies before users, as the fit itself does.
     """
     spark = current.sparkSession
     ratings = cut_lineage(current.select("user_id", "movie_id", "rating"))
+    users, movies = factor_tables(fit_als(ratings, replace(SETTINGS, iterations=1, reg=reg)))
     rows = []
     for t in range(1, max_iterations + 1):
-        model = fit_als(ratings, replace(SETTINGS, iterations=t, reg=reg))
-        users, movies = factor_tables(model)
+        if t > 1:
+            movies = cut_lineage(solve_movies(ratings, users, reg, SETTINGS.rank).select("movie_id", F.col("features").alias("vec")))
+            users = cut_lineage(solve_users(ratings, movies, reg, SETTINGS.rank).select("user_id", F.col("features").alias("vec")))
         obj = sc.objective(
             ratings,
             users.withColumnRenamed("vec", "user_vec"),
             movies.withColumnRenamed("vec", "movie_vec"),
             reg,
-            model.rank,
+            SETTINGS.rank,
         ).first()
         rows.append((t, obj["n"], obj["objective"], obj["sse"] / obj["n"] if obj["n"] else None))
     return spark.createDataFrame(rows, "iterations int, n bigint, objective double, mse double")
@@ -143,7 +150,7 @@ def evaluate_by_size(current: DataFrame, fractions=smp.SIZE_FRACTIONS, settings:
         shape = prof.profile_ratings(sample).first()
         mse = None
         if shape["n_ratings"] > 0:
-            mse = fit_and_evaluate(sample, settings).first()["mse"]
+            mse = evaluate_fit(sample, settings).first()["mse"]
         rows.append((float(f), shape["n_ratings"], shape["n_users"], shape["n_movies"], mse))
     return spark.createDataFrame(rows, "fraction double, n_ratings bigint, n_users bigint, n_movies bigint, mse double")
 
@@ -153,8 +160,8 @@ def compare_seeds(current: DataFrame, seeds=(42, 7), tolerance: float = sc.AGREE
     spark = current.sparkSession
     ratings = cut_lineage(current.select("user_id", "movie_id", "rating"))
     seed_a, seed_b = seeds
-    mse_a = fit_and_evaluate(ratings, replace(SETTINGS, seed=seed_a)).first()["mse"]
-    mse_b = fit_and_evaluate(ratings, replace(SETTINGS, seed=seed_b)).first()["mse"]
+    mse_a = evaluate_fit(ratings, replace(SETTINGS, seed=seed_a)).first()["mse"]
+    mse_b = evaluate_fit(ratings, replace(SETTINGS, seed=seed_b)).first()["mse"]
     diff = abs(mse_a - mse_b)
     return spark.createDataFrame(
         [(f"seed_{seed_a}", f"seed_{seed_b}", mse_a, mse_b, diff, diff <= tolerance)],
@@ -284,7 +291,7 @@ def fractal_expand_and_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scaling run: expand current ratings, then fit and evaluate: ``n_ratings, n_users, n_movies, mse``."""
     expanded = cut_lineage(expand_fractal(cut_lineage(_current(spark, sf_dir).select("user_id", "movie_id", "rating"))))
     shape = prof.profile_ratings(expanded).first()
-    mse = fit_and_evaluate(expanded).first()["mse"]
+    mse = evaluate_fit(expanded).first()["mse"]
     return spark.createDataFrame(
         [(shape["n_ratings"], shape["n_users"], shape["n_movies"], mse)],
         "n_ratings bigint, n_users bigint, n_movies bigint, mse double",

@@ -101,3 +101,22 @@ def test_training_twice_keeps_one_copy_of_each_version(spark, small):
         count = lambda df: {r["model_version"]: r["count"] for r in df.groupBy("model_version").count().collect()}
         expected = count(getattr(t, name)) | {training.NEW_VERSION: vectors.where(F.col("side") == side).count()}
         assert count(spark.read.parquet(f"{store}/{name}")) == expected
+
+
+def test_convergence_curve_follows_the_fit(spark, small):
+    t = Tables(spark, small)
+    current = ev.current_ratings(t.rating_log, t.movies).select("user_id", "movie_id", "rating").persist()
+    curve = training.convergence_curve(current, max_iterations=4).collect()
+    assert [r["iterations"] for r in curve] == [1, 2, 3, 4] and {r["n"] for r in curve} == {current.count()}
+    assert all(b["objective"] <= a["objective"] * (1 + 1e-6) for a, b in zip(curve, curve[1:]))
+    fitted = training.fit_and_evaluate(current, training.AlsSettings(iterations=4)).first()["mse"]
+    assert curve[-1]["mse"] == pytest.approx(fitted, rel=1e-3)
+
+
+def test_two_seeds_and_growing_samples(spark, small):
+    seeds = training.compare_fit_seeds(spark, small).first()
+    assert seeds["abs_diff"] == pytest.approx(abs(seeds["mse_a"] - seeds["mse_b"])) and seeds["agree"] == (seeds["abs_diff"] <= 0.05)
+    sizes = training.evaluate_by_size_job(spark, small).orderBy("fraction").collect()
+    assert all(a["n_ratings"] <= b["n_ratings"] and a["n_users"] <= b["n_users"] for a, b in zip(sizes, sizes[1:]))
+    t = Tables(spark, small)
+    assert sizes[-1]["fraction"] < 1 or sizes[-1]["n_ratings"] == ev.current_ratings(t.rating_log, t.movies).count()
