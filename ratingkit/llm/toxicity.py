@@ -9,7 +9,7 @@ regression has one weight for each feature, shared by all grades, and ordered th
 sum of these probabilities.
 
 The model is fitted on at most about ``MAX_LABELLED`` labelled documents, chosen by a hash of
-``doc_id``; every whole text is scored.
+``doc_id``, of which equal texts count once; every whole text is scored.
 
 Defined results: null and empty texts, and all texts if no toxic document was labelled, have
 severity 0 and are not toxic. Repeated rows get equal results. Other columns are kept; a
@@ -124,7 +124,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     part = int(1e6 * min(1.0, MAX_LABELLED / max(1, n)))
     # About MAX_LABELLED small rows, so they can go to where the texts are.
     chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part))
-    sample = stored(docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity")
+    labelled = docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id")
+    # Copies of a text count once, or a text copied often would hide what the others tell.
+    sample = stored(labelled.select("text", "toxic").distinct(), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
@@ -138,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    counts = sample.distinct().mapInArrow(count, "feature string, toxic int, n bigint").groupBy("feature").agg(
+    counts = sample.mapInArrow(count, "feature string, toxic int, n bigint").groupBy("feature").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"),
     )

@@ -162,6 +162,17 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert sum(blamed) <= 0.01 * len(blamed)
 
 
+def test_toxicity_is_learned_beside_a_text_copied_often(spark):
+    # Made up for the test: the words starting with "vile" stand for toxic ones.
+    toxic = [f"you are so vile{'abcde'[i % 5]} number {i}" for i in range(40)] + ["copied vilest insult"] * 1000
+    docs = frame(spark, toxic + [f"you are so kind number {i}" for i in range(400)])
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels)
+    assert {f"vile{x}" for x in "abcde"} <= model.weights.keys()
+    rows = toxicity.grade(docs.where("doc_id < 40"), model).collect()
+    assert all(r["toxic"] for r in rows)
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = frame(spark, [None, "", "some text"])
     empty = spark.createDataFrame([], "doc_id bigint, toxic int")
