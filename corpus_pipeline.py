@@ -21,7 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose text is in one of the languages learned from the labelled ones."""
     found = language.identify(docs.select(F.struct("*").alias("row"), "text"), language.fit(docs))
     certain = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= language.MIN_SCORE)
-    return found.where(certain).select("row.*")
+    return found.where(certain & language.familiar(found, "row.lang")).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ log-probabilities has a fixed number of rows and one column per language, so it
 broadcast, and a batch of texts is scored by gathering the rows of its features and
 summing them per text.
 
+The posterior only compares the learned languages with each other, so it is near 1 for texts
+of any other language too. Those show in ``letter_score``, the mean log-probability of a
+letter: :func:`familiar` tells whether it is as high as labelled texts of the language have it.
+
 Defined results: a text that is null, empty or without letters gets ``und`` and score 0,
 as does every text when there was nothing to learn from. Ties go to the language that
 comes first in alphabetical order. Repeated rows get equal results. Other columns of the
@@ -21,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.common import steps
@@ -30,6 +34,7 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 # Below this posterior probability a document counts as of no certain language.
 MIN_SCORE = 0.5
+RESULTS = {"lang_pred": "string", "score": "double", "letter_score": "double", "n_letters": "bigint"}
 
 
 @lru_cache(maxsize=1)
@@ -62,20 +67,26 @@ class LanguageModel:
     weights: np.ndarray
     prior: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The best language of each text and its posterior probability."""
-        names, scores = [], []
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The best language of each text, its posterior probability, the mean log-probability of a letter, and the letters."""
+        names, scores, means, letters = [], [], [], []
         for step in steps(t or "" for t in texts):
             buckets, starts = trigram_buckets(step)
             known = np.flatnonzero(np.diff(starts)) if self.languages else np.empty(0, np.int64)
-            best, score = np.full(len(step), -1), np.zeros(len(step))
+            best, score, mean = np.full(len(step), -1), np.zeros(len(step)), np.zeros(len(step))
             if len(known):
-                total = np.add.reduceat(self.weights[buckets], starts[known], axis=0, dtype=np.float64) + self.prior
+                likelihood = np.add.reduceat(self.weights[buckets], starts[known], axis=0, dtype=np.float64)
+                total = likelihood + self.prior
                 best[known] = total.argmax(axis=1)
                 score[known] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+                mean[known] = likelihood[np.arange(len(known)), best[known]] / np.diff(starts)[known]
             names += [self.languages[b] if b >= 0 else UNDETERMINED for b in best]
             scores.append(score)
-        return names, np.concatenate(scores) if scores else np.empty(0)
+            means.append(mean)
+            letters.append(np.diff(starts))
+        if not names:
+            return names, np.empty(0), np.empty(0), np.empty(0, np.int64)
+        return names, np.concatenate(scores), np.concatenate(means), np.concatenate(letters)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -125,13 +136,34 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred STRING`` and ``score DOUBLE``, read off the whole ``text`` and nothing else."""
+    """``docs`` with the columns of ``RESULTS``, read off the whole ``text`` and nothing else."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<" + ",".join(f"{name}:{kind}" for name, kind in RESULTS.items()) + ">")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+        names, *numbers = shared.value.predict(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *map(pa.array, numbers)], list(RESULTS))
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in RESULTS]
     return docs.select(*kept, predict.asNondeterministic()("text").alias("__found")).select(*kept, "__found.*")
+
+
+def familiar(found: DataFrame, label: str) -> Column:
+    """Whether a text of ``found``, a result of :func:`identify`, looks like labelled texts of its predicted language.
+
+    Its ``letter_score`` must reach the lowest one among the texts that have a ``label``, are of
+    the same predicted language and not much shorter; short texts vary more. So no labelled
+    text falls below. True if no text is labelled.
+    """
+    size = F.length(F.bin("n_letters"))
+    labelled = found.where(F.col(label).isNotNull() & (F.col("n_letters") > 0))
+    # A few dozen rows per language reach the driver.
+    lowest = labelled.groupBy("lang_pred", size.alias("size")).agg(F.min("letter_score").alias("least")).collect()
+    enough = F.lit(not lowest)
+    for lang in sorted({r["lang_pred"] for r in lowest}):
+        own = {r["size"]: r["least"] for r in lowest if r["lang_pred"] == lang}
+        # Texts down to an eighth of the length count too, so that a size with few texts has no narrow limit.
+        limits = [min(x for s, x in own.items() if s >= n - 3) for n in range(1, max(own) + 1)]
+        limit = F.element_at(F.array(*map(F.lit, limits)), F.least(size, F.lit(len(limits))))
+        enough = enough | ((F.col("lang_pred") == lang) & (F.col("letter_score") >= limit))
+    return enough
