@@ -197,9 +197,10 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, text_hash, fingerprint, component_id`` for each row of ``docs``.
+    """``doc_id, text_hash, fingerprint, component_id, root`` for each row of ``docs``.
 
-    ``fingerprint`` has 16 hexadecimal digits; ``text_hash`` is ``xxhash64(text)``.
+    ``fingerprint`` has 16 hexadecimal digits; ``text_hash`` is ``xxhash64(text)``. ``root``, a
+    fingerprint, identifies the group also where a ``doc_id`` is null or repeated.
     """
 
     @F.arrow_udf("bigint")
@@ -216,22 +217,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     )
     named = cut_lineage(named)
     roots = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = named.join(roots, "root").select("value", "component_id")
+    groups = named.join(roots, "root").select("value", "component_id", "root")
     return rows.join(groups, "value").select(
-        "doc_id", "text_hash", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", "text_hash", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id", "root"
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Among rows that share this id, the one with the smallest text hash stays.
+    Among rows that share this id, the one with the smallest text hash stays. Null ids come last.
     """
     groups = near_duplicates(docs, shingle_words, radius)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.groupBy("component_id").agg(F.min("text_hash").alias("text_hash"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = groups.groupBy("root").agg(F.min(order).alias("first")).select("first.*")
     d, f = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash")).alias("d"), first.alias("f")
-    same = F.col("d.row.doc_id").eqNullSafe(F.col("f.component_id")) & (F.col("d.text_hash") == F.col("f.text_hash"))
+    same = F.col("d.row.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("d.text_hash") == F.col("f.text_hash"))
     copies = Window.partitionBy("row.doc_id", "d.text_hash").orderBy("d.text_hash")
     kept = d.join(f, same).select("d.row", F.row_number().over(copies).alias("copy"))
     return kept.where("copy = 1").select("row.*")
