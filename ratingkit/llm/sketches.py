@@ -1,6 +1,10 @@
 """Document fingerprints as invertible Bloom lookup sketches of paragraphs.
 
-A paragraph is a line, or each ``PARAGRAPH_WORDS`` words of a longer one. Its 64-bit digest
+A paragraph is a part of a line. A line is cut after each word at which a hash of the last
+``CUT_BYTES`` bytes is the smallest among ``CUT_REACH`` words on both sides, about every eighth
+word. So a cut depends on the words around it only, and an inserted word changes no
+paragraph but those beside it. Where words repeat so that there is no smallest hash, a cut
+follows every ``MAX_WORDS`` words. A paragraph's 64-bit digest
 is added to ``HASHES`` cells of the sketch; a cell holds the number of digests, their XOR,
 and the XOR of a check value. Subtracting the sketches of two versions cancels what they
 share. Cells left with one digest give it away, and taking it out frees others, until the
@@ -28,22 +32,53 @@ from pyspark.sql import functions as F
 
 from ratingkit.llm.common import steps, texts_of
 
-PARAGRAPH_WORDS = 32
+CUT_BYTES = 16
+CUT_REACH = 3
+MAX_WORDS = 32
 CELLS = 16
 GROWTH = 4
 HASHES = 3
 
 
+def paragraphs(text: str) -> list[bytes]:
+    """The paragraphs of a text, with single blanks between words."""
+    lines = [b" ".join(line.split()) for line in text.encode("utf-8", "surrogatepass").split(b"\n")]
+    # As many line ends as a hash sees, so that it never depends on the line before.
+    gap = b"\n" * CUT_BYTES
+    data = gap.join([b"", *filter(None, lines), b""])
+    codes = np.frombuffer(data, np.uint8)
+    blank = (codes == ord(" ")) | (codes == ord("\n"))
+    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    if not len(ends):
+        return []
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = _mixed(eight[ends - 8] ^ _mixed(eight[ends - 16], HASHES + 1), HASHES + 1)
+    last = codes[ends] == ord("\n")
+    cut = last.copy()
+    if len(ends) > 2 * CUT_REACH:
+        inner = slice(CUT_REACH, len(ends) - CUT_REACH)
+        line = np.cumsum(last) - last
+        least = line[2 * CUT_REACH :] == line[: -2 * CUT_REACH]
+        for away in range(1, CUT_REACH + 1):
+            least &= hashes[inner] < hashes[CUT_REACH - away : len(ends) - CUT_REACH - away]
+            least &= hashes[inner] <= hashes[CUT_REACH + away : len(ends) - CUT_REACH + away]
+        cut[inner] |= least
+    at = np.flatnonzero(cut)
+    before = np.concatenate(([-1], at[:-1]))
+    for i in np.flatnonzero(at - before > MAX_WORDS):
+        cut[before[i] + MAX_WORDS : at[i] : MAX_WORDS] = True
+    stops = ends[cut]
+    starts = stops + np.where(last[cut], CUT_BYTES, 1)
+    return [data[a:b] for a, b in zip([CUT_BYTES, *starts.tolist()], stops.tolist())]
+
+
 def paragraph_digests(text: str) -> np.ndarray:
     """Digests of a text's paragraphs; a repeated paragraph gets another one each time."""
     seen: dict[bytes, int] = {}
     out = []
-    for line in text.encode("utf-8", "surrogatepass").split(b"\n"):
-        words = line.split()
-        for start in range(0, len(words), PARAGRAPH_WORDS):
-            part = b" ".join(words[start : start + PARAGRAPH_WORDS])
-            nth = seen[part] = seen.get(part, 0) + 1
-            out.append(xxhash.xxh64_intdigest(part, nth))
+    for part in paragraphs(text):
+        nth = seen[part] = seen.get(part, 0) + 1
+        out.append(xxhash.xxh64_intdigest(part, nth))
     return np.array(out, dtype=np.uint64)
 
 

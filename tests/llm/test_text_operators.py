@@ -149,6 +149,18 @@ def test_sketches_recover_every_difference(spark):
             assert row["fingerprint"] == row["other_fingerprint"] and row["other_likeness"] == 1
 
 
+def test_versions_stay_alike_after_an_insertion_and_in_short_texts():
+    pick = random.Random(5)
+    words = [f"word{pick.randrange(5000)}" for _ in range(2000)]
+    digests = lambda w: sketches.paragraph_digests(" ".join(w))
+    inserted = sketches.likeness([digests(words)], [digests([*words[:3], "new", *words[3:]])])
+    assert inserted[0] > 0.95
+    short = [words[i : i + 40] for i in range(0, 2000, 40)]
+    edited = [[*w[:20], *(f"other{i}" for i in range(20))] for w in short]
+    alike = sketches.likeness([digests(w) for w in short], [digests(w) for w in edited])
+    assert (alike > 0).mean() > 0.8
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
