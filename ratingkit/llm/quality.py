@@ -8,8 +8,7 @@ A text that passes them is compared with references learned from the whole corpu
 per language: how its characters fall into classes (lower case, upper case, digits, white
 space, punctuation, symbols), and how often the language's commonest short words occur.
 Both comparisons are Jensen-Shannon distances (base 2, from 0 to 1). The nearest reference
-counts, so a wrong or missing language label does no harm. The word histogram of a short
-text is mostly chance, so it is only judged from ``MIN_WORDS_FOR_HISTOGRAM`` words on.
+counts, so a wrong or missing language label does no harm.
 
 Defined results: a null or empty text has no words and is rejected. With no labelled text
 there is no reference, and the base rules decide alone. Repeated rows get equal results.
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 from ratingkit.llm.common import steps, texts_of
 
 MIN_WORDS = 50
-MIN_WORDS_FOR_HISTOGRAM = 200
 MAX_CHARACTER_DISTANCE = 0.27
 MAX_WORD_DISTANCE = 0.4
 # Size of a language's list of common words, and the most bytes such a word has.
@@ -169,7 +167,7 @@ def measure(texts: list[str], references: dict[str, Reference]) -> dict[str, lis
         failed = len(words) < MIN_WORDS or 100 * repeated > 50 * len(words)
         character_distance = min((float(js_distance(classes, r.classes)) for r in references.values()), default=0.0)
         word_distance = None
-        if len(words) >= MIN_WORDS_FOR_HISTOGRAM and references:
+        if len(words) >= MIN_WORDS and references:
             often = np.bincount(ids)
             word_distance = 1.0
             for r in references.values():

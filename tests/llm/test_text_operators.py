@@ -110,6 +110,15 @@ def test_quality_rejects_noise_and_keeps_prose(spark, data_dir):
     assert quality.judge(noisy, references).where("kept").count() == 0
 
 
+def test_quality_rejects_short_tables_and_no_good_document(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labelled = docs.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
+    judged = quality.judge(labelled, quality.learn_references(docs)).where("n_words BETWEEN 50 AND 199").cache()
+    assert judged.where("quality = 1 AND NOT base_failed AND NOT kept").count() == 0
+    tables = judged.where("quality = 0 AND text LIKE '% | % | % | % | %'")
+    assert tables.where("word_distance > 0.4 AND NOT kept").count() > 50
+
+
 def test_language_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
