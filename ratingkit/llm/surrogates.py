@@ -2,7 +2,7 @@ r"""Replacing personal data and secrets with surrogates of the same kind.
 
 E-mail addresses, phone numbers, payment cards, social security numbers, IPv4 addresses,
 hexadecimal secrets and names after an honorific are found in the text. Each gets a surrogate
-drawn from a keyed hash: the same entity has the same surrogate wherever it occurs and however
+drawn from a keyed hash (a number is a payment card if its check digit is right, and so is its surrogate's): the same entity has the same surrogate wherever it occurs and however
 it is written, and without the key nobody can tell which entity it stands for. A surrogate
 keeps the type, the digits' layout, country code and card issuer, upper case, and for names the
 gender and script.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ratingkit.llm.common import stored
 from ratingkit.plans.workspace import cut_lineage
 
+CARD_START, CARD_END = r"(?<![\p{L}\p{N}.])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MALE = ["Mr", "Herr", "Señor", "Monsieur", "господин"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "госпожа"]
@@ -32,7 +33,7 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-    "card": r"(?<![\p{L}\p{N}.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\p{L}\p{N}])",
+    "card": rf"{CARD_START}\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{CARD_END}",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.])(?:{OCTET}\.){{3}}{OCTET}(?![\p{{L}}\p{{N}}]|\.\d)",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
@@ -41,6 +42,16 @@ ANY = "|".join(PATTERNS.values())
 MAX_DRAWS = 50
 
 
+def _pattern(text: Column) -> Column:
+    """``ANY`` with the cards of this text in place of all numbers that are as long as one."""
+    # A look ahead finds numbers that overlap, so a card is seen also behind another group of digits.
+    numbers = F.regexp_extract_all(text, F.lit(f"(?=({PATTERNS['card']}))"), F.lit(1))
+    cards = F.array_distinct(F.filter(numbers, lambda n: F.call_function("luhn_check", F.regexp_replace(n, r"\D", ""))))
+    before, after = ANY.split(PATTERNS["card"])
+    own = F.concat(F.lit(f"{before}{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}{after}"))
+    return F.when(F.size(cards) > 0, own).otherwise(before + after.removeprefix("|"))
+
+
 def _kind(found: Column) -> Column:
     """The type of a match, told by its shape."""
     kind = F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}+\.? "), "name")
@@ -66,6 +77,13 @@ def _syllables(code: Column, start: int, pairs: int, consonants: str, vowels: st
     return F.concat(*parts)
 
 
+def _with_check_digit(number: Column) -> Column:
+    """The number with its last digit changed so that the Luhn check accepts it."""
+    body = number.substr(F.lit(1), F.length(number) - 1)
+    ends = F.array(*(F.lit(str(d)) for d in range(10)))
+    return F.concat(body, F.filter(ends, lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])
+
+
 def _surrogate(key: str, kind: Column, entity: Column, draw: Column) -> Column:
     """The surrogate of an entity at its ``draw``-th attempt, in the spelling of ``_entity``."""
     code = F.sha2(F.concat_ws("\x1f", F.lit(key), draw, kind, entity), 256)
@@ -75,6 +93,7 @@ def _surrogate(key: str, kind: Column, entity: Column, draw: Column) -> Column:
     # A phone number keeps what stands before its last ten digits, a card its first digit.
     lead = F.when(kind == "phone", F.greatest(size - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
     number = F.concat(entity.substr(F.lit(1), lead), digits.substr(F.lit(1), size - lead))
+    number = F.when(kind == "card", _with_check_digit(number)).otherwise(number)
     ip = F.concat_ws(".", *(F.conv(F.substring(code, 2 * i + 1, 2), 16, 10) for i in range(4)))
     secret = F.concat(code, F.sha2(code, 256)).substr(F.lit(1), size)
     email = F.concat(F.substring(letters, 1, 12), F.lit("@"), F.substring(letters, 13, 8), F.lit(".example"))
@@ -130,11 +149,14 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_entities BIGINT``."""
     columns = [c for c in docs.columns if c != "n_entities"]
     found = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    pattern = F.col("pattern")
+    hits = docs.where(found).select(F.struct(*columns).alias("row"), _pattern(F.col("text")).alias("pattern"))
     hits = stored(
-        docs.where(found).select(
+        hits.select(
             F.monotonically_increasing_id().alias("id"),
-            F.struct(*columns).alias("row"),
-            F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"),
+            "row",
+            "pattern",
+            F.regexp_extract_all("row.text", pattern, F.lit(0)).alias("found"),
         ),
         "entities",
     )
@@ -144,12 +166,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     written = _as_written(F.col("kind"), F.col("found"), F.col("surrogate"))
     new = single.join(surrogates, ["kind", "entity"]).select("id", F.struct("nth", written.alias("text")).alias("new"))
     new = new.groupBy("id").agg(F.sort_array(F.collect_list("new"))["text"].alias("new"))
-    between = F.split(F.col("row.text"), ANY, -1)
+    between = F.split(F.col("row.text"), pattern, -1)
     pairs = F.zip_with(between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.array(a, b))
     text = F.array_join(F.flatten(pairs), "")
-    replaced = hits.join(new, "id").select(
+    text = F.when(F.col("new").isNull(), F.col("row.text")).otherwise(text)
+    replaced = hits.join(new, "id", "left").select(
         *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns),
-        F.size("new").cast("bigint").alias("n_entities"),
+        F.coalesce(F.size("new"), F.lit(0)).cast("bigint").alias("n_entities"),
     )
     untouched = docs.where(~found).select(*columns, F.lit(0).cast("bigint").alias("n_entities"))
     return untouched.unionByName(replaced)
