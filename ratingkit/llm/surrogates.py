@@ -28,11 +28,20 @@ CARD_START, CARD_END = r"(?<![\p{L}\p{N}.])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MALE = ["Mr", "Herr", "Señor", "Monsieur", "господин"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "госпожа"]
+# With a country code, in groups of three and four digits or of two to four; then without one.
+PHONES = [
+    r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?<![\p{L}\p{N}])\+(?=(?:[ .()-]{0,3}\d){8})\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"(?<![\p{L}\p{N}.-])(?:0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|[6-9]\d\d(?: \d\d){3}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\p{L}\p{N}]|[.-]\d)",
+]
+LOCAL_PHONE = r"^(?:0\d(?:[ .-]\d\d){4}|\d{3}(?: \d\d){3}|\d{3}[.-]\d{3}[.-]\d{4})$"
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # In the order in which they are tried; the first that fits at a place decides.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": "|".join(PHONES),
     "card": rf"{CARD_START}\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{CARD_END}",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.])(?:{OCTET}\.){{3}}{OCTET}(?![\p{{L}}\p{{N}}]|\.\d)",
@@ -55,7 +64,7 @@ def _pattern(text: Column) -> Column:
 def _kind(found: Column) -> Column:
     """The type of a match, told by its shape."""
     kind = F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}+\.? "), "name")
-    kind = kind.when(found.rlike("^[0-9A-Fa-f]{32,}$"), "secret").when(found.rlike(r"^[+(]"), "phone")
+    kind = kind.when(found.rlike("^[0-9A-Fa-f]{32,}$"), "secret").when(found.rlike(rf"^[+(]|{LOCAL_PHONE}"), "phone")
     return kind.when(found.rlike(r"^\d+\."), "ip").when(found.rlike(r"^\d{3}-\d\d-"), "ssn").otherwise("card")
 
 
@@ -90,8 +99,9 @@ def _surrogate(key: str, kind: Column, entity: Column, draw: Column) -> Column:
     letters = F.translate(code, "0123456789abcdef", "ghijklmnopqrstuv")
     size = F.length(entity)
     digits = F.concat(_digits(code, 1), _digits(code, 16))
-    # A phone number keeps what stands before its last ten digits, a card its first digit.
-    lead = F.when(kind == "phone", F.greatest(size - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
+    # A phone number keeps its country code or the 0 and the digit after it, a card its first digit.
+    code_size = F.when(size > 10, F.length(F.regexp_extract(entity, COUNTRY_CODE, 0))).when(entity.startswith("0"), 2).otherwise(0)
+    lead = F.when(kind == "phone", code_size).when(kind == "card", 1).otherwise(0)
     number = F.concat(entity.substr(F.lit(1), lead), digits.substr(F.lit(1), size - lead))
     number = F.when(kind == "card", _with_check_digit(number)).otherwise(number)
     ip = F.concat_ws(".", *(F.conv(F.substring(code, 2 * i + 1, 2), 16, 10) for i in range(4)))
