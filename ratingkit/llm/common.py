@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from ratingkit.plans.workspace import new_run_dir
 
 # Characters of text that one vectorized step works on; longer texts are steps of their own.
 STEP_CHARS = 1 << 20
+BLANK = re.compile(rb"[\t-\r ]")
 # Rows of narrow tables, of tens of bytes each, that may be copied to every executor.
 BROADCAST_ROWS = 200_000
 
@@ -51,3 +53,19 @@ def steps(texts: Iterable[str]) -> Iterator[list[str]]:
             step, size = [], 0
     if step:
         yield step
+
+
+def raw_texts(column: pa.Array) -> Iterator[bytes]:
+    """The texts of a column as UTF-8 bytes, null as empty, taken out of Arrow a few at a time."""
+    for start in range(0, len(column), 256):
+        for raw in column.slice(start, 256).cast(pa.binary()).to_pylist():
+            yield raw or b""
+
+
+def parts(raw: bytes) -> Iterator[bytes]:
+    """A text cut at white space into parts of about ``STEP_CHARS`` bytes; most texts are one part."""
+    start = 0
+    while len(raw) - start > STEP_CHARS and (blank := BLANK.search(raw, start + STEP_CHARS)):
+        yield raw[start : blank.start()]
+        start = blank.start()
+    yield raw[start:]

@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import byte_bpe, language, packing, quality, sharding, simhash, surrogates, toxicity, warc
+from ratingkit.llm import (
+    byte_bpe,
+    fill_in_middle,
+    language,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    surrogates,
+    term_audit,
+    toxicity,
+    warc,
+)
 from ratingkit.plans.workspace import new_run_dir
 from ratingkit.sources.tables import read_table
 
@@ -103,3 +116,30 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
     judged = quality.judge(docs, quality.learn_references(docs))
     return judged.select("doc_id", *quality.MEASURES)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words tell each source."""
+    return term_audit.audit(read_table(spark, sf_dir, "documents"))
+
+
+def filled_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training and put back together, as digests."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    moved = fill_in_middle.transform(docs)
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document after passages of 13 words or more that an earlier one has too are removed."""
+    left = repeats.remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["stop"] - span["start"])
+    return left.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
