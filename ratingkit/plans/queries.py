@@ -20,7 +20,7 @@ from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
 from ratingkit.operators.explain import explain_lists
-from ratingkit.plans import backtest, ingest, recommend
+from ratingkit.plans import backtest, ingest, recommend, user_vectors
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.plans.writes import write_table
 from ratingkit.sources import lines as ln
@@ -356,6 +356,20 @@ def solve_movie_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sol.solve_movies(_current(t), users, REG, DEFAULT_RANK)
 
 
+def update_user_factors_daily(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Every user's vector, kept current by days of arrival, and the day that last changed it.
+
+    Applies the days up to the end of 2025, then the others. ``table`` is the folder that keeps
+    the vectors; a run on one that exists goes on where the last one stopped.
+    """
+    t = _t(spark, sf_dir)
+    _, movies = _vectors(t)
+    table = table or new_run_dir(spark, "daily_user_vectors")
+    clean = cut_lineage(ev.clean_events(t.rating_log, t.movies))
+    user_vectors.apply_pending_days(clean, movies, table, MERGE_FIRST_RUN_UNTIL, REG, DEFAULT_RANK)
+    return user_vectors.apply_pending_days(clean, movies, table, None, REG, DEFAULT_RANK)
+
+
 def _fold_in(t: Tables) -> DataFrame:
     users, movies = _vectors(t)
     return sol.fold_in_users(_current(t), users, movies, REG, DEFAULT_RANK)
