@@ -100,6 +100,33 @@ def model_mse_by_version(ratings: DataFrame, user_factors: DataFrame, movie_fact
     )
 
 
+def popularity_corrected_mse(
+    ratings: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, rank: int = DEFAULT_RANK
+) -> DataFrame:
+    """Per stored version: ``model_version, n, mse, corrected_mse, n_effective``.
+
+    A rating weighs the inverse of its movie's chance of being rated, so that each movie has the
+    same say. The chance is the movie's number of ratings over the number of users; the latter
+    drops out of all results. ``n_effective`` equally weighted ratings would be as reliable.
+    Errors are added up per movie before they meet the weights.
+    """
+    users = user_factors.select(F.col("user_id").cast("int").alias("user_id"), "model_version", F.col("features").alias("user_vec"))
+    movies = movie_factors.select(F.col("movie_id").cast("int").alias("movie_id"), "model_version", F.col("features").alias("movie_vec"))
+    err = F.col("rating") - dot(F.col("user_vec"), F.col("movie_vec"), rank)
+    scored = ratings.select("user_id", "movie_id", "rating").join(users, "user_id").join(movies, ["movie_id", "model_version"])
+    by_movie = scored.groupBy("model_version", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"))
+    popularity = ratings.groupBy("movie_id").agg((1 / F.count(F.lit(1))).alias("w"))
+    n, w, sse = F.col("n"), F.col("w"), F.col("sse")
+    sums = by_movie.join(popularity, "movie_id").groupBy("model_version").agg(
+        F.sum(n).alias("n"),
+        (F.sum(sse) / F.sum(n)).alias("mse"),
+        (F.sum(w * sse) / F.sum(w * n)).alias("corrected_mse"),
+        (F.sum(w * n) * F.sum(w * n) / F.sum(w * w * n)).alias("n_effective"),
+    )
+    versions = user_factors.select("model_version").intersect(movie_factors.select("model_version"))
+    return versions.join(sums, "model_version", "left").fillna(0, ["n"])
+
+
 def model_versions(user_factors: DataFrame, movie_factors: DataFrame) -> list[int]:
     """Versions present in both factor tables (a handful of numbers, read on the driver)."""
     both = user_factors.select("model_version").distinct().join(

@@ -19,7 +19,10 @@ from ratingkit.operators import profile as prof
 from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
+from ratingkit.operators.align import align_versions
+from ratingkit.operators.dense_core import dense_core
 from ratingkit.operators.explain import explain_lists
+from ratingkit.operators.resample import compare_with_interval
 from ratingkit.plans import backtest, ingest, recommend, user_vectors
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.plans.writes import write_table
@@ -167,6 +170,11 @@ def split_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return smp.split_ratings(_current(_t(spark, sf_dir))).select("user_id", "movie_id", "rating", "split")
 
 
+def dense_rating_core(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current ratings of users and movies with at least ten ratings among each other, written as a table."""
+    return write_table(dense_core(_current(_t(spark, sf_dir)), 10), new_run_dir(spark, "dense_core"))
+
+
 def nested_samples_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return smp.nested_samples_profile(_current(_t(spark, sf_dir)))
 
@@ -188,6 +196,13 @@ def factor_drift_between_versions(spark: SparkSession, sf_dir: str) -> DataFrame
     return fac.drift_between_versions(t.user_factors, t.movie_factors, fac.PREVIOUS_VERSION, fac.CURRENT_VERSION)
 
 
+def align_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The previous model's vectors turned onto the current model's, written as a table of their own."""
+    t = _t(spark, sf_dir)
+    aligned = align_versions(t.user_factors, t.movie_factors, fac.PREVIOUS_VERSION, fac.CURRENT_VERSION)
+    return write_table(aligned, new_run_dir(spark, "aligned_vectors"))
+
+
 def predict_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     users, movies = _vectors(t)
@@ -232,6 +247,18 @@ def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sc.compare_versions(_current(t), t.user_factors, t.movie_factors, fac.PREVIOUS_VERSION, fac.CURRENT_VERSION)
 
 
+def compare_models_with_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The difference of two stored models' errors with a 95% interval from resampled ratings."""
+    t = _t(spark, sf_dir)
+    return compare_with_interval(_current(t), t.user_factors, t.movie_factors, fac.PREVIOUS_VERSION, fac.CURRENT_VERSION)
+
+
+def popularity_corrected_mse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Error of each stored model if every movie had the same say."""
+    t = _t(spark, sf_dir)
+    return sc.popularity_corrected_mse(cut_lineage(_current(t)), t.user_factors, t.movie_factors)
+
+
 def error_by_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     return sc.error_by_user_activity(_current(t), _score(t))
