@@ -46,20 +46,27 @@ def system_solver(rank: int, reg: float):
 
 
 def normal_equations(
-    ratings: DataFrame, fixed: DataFrame, solve_col: str, fixed_col: str, rank: int = DEFAULT_RANK
+    ratings: DataFrame,
+    fixed: DataFrame,
+    solve_col: str,
+    fixed_col: str,
+    rank: int = DEFAULT_RANK,
+    models: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per ``solve_col`` id: the Gram sums, right-hand side and rating count.
 
     ``ratings`` has ``solve_col, fixed_col, rating``; ``fixed`` has ``fixed_col, vec``.
-    Ratings whose fixed side has no vector drop out of the inner join.
+    Ratings whose fixed side has no vector drop out of the inner join. If ``fixed`` holds the
+    vectors of several models, ``models`` names the columns that tell them apart.
     """
-    joined = ratings.select(solve_col, fixed_col, "rating").join(fixed.select(fixed_col, "vec"), fixed_col)
+    joined = ratings.select(solve_col, fixed_col, "rating").join(fixed.select(fixed_col, *models, "vec"), fixed_col)
     v = [element(F.col("vec"), i) for i in range(rank)]
     gram = [F.sum(v[i] * v[j]).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
     rhs = [F.sum(F.col("rating") * v[i]).alias(f"b{i}") for i in range(rank)]
-    sums = joined.groupBy(solve_col).agg(F.count(F.lit(1)).alias("n_ratings"), *gram, *rhs)
+    sums = joined.groupBy(solve_col, *models).agg(F.count(F.lit(1)).alias("n_ratings"), *gram, *rhs)
     return sums.select(
         solve_col,
+        *models,
         "n_ratings",
         F.array(*[F.col(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]).alias("gram"),
         F.array(*[F.col(f"b{i}") for i in range(rank)]).alias("rhs"),

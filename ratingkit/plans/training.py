@@ -22,7 +22,7 @@ from ratingkit.operators.als import AlsSettings, factor_tables, fit_als, score_w
 from ratingkit.operators.expand import DEFAULT_PATTERN, expand_fractal
 from ratingkit.operators.factors import PREVIOUS_VERSION, movie_vectors, user_vectors
 from ratingkit.operators.solve import solve_movies, solve_users
-from ratingkit.plans import ingest
+from ratingkit.plans import halving, ingest
 from ratingkit.plans.backtest import fit_for_release
 from ratingkit.plans.merge import read_if_written
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
@@ -267,6 +267,11 @@ def holdout_mse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return holdout_mse(_current(spark, sf_dir))
 
 
+def tune_als_by_halving(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out error of 16 settings, of which the better half trains on after each round."""
+    return halving.tune_by_halving(_current(spark, sf_dir))
+
+
 def tune_als_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tune_grid(_current(spark, sf_dir))
 
