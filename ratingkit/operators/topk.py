@@ -3,9 +3,10 @@
 Listing each user's best movies scores every (user, movie) pair, so the work is the
 product of the two factor matrices. It is laid out the way distributed matrix
 multiplication is: both sides are hashed into blocks, and every (query block, item block)
-cell of the grid becomes one group. A pandas function scores the cell in small tiles of
+cell of the grid becomes one group. An Arrow function scores the cell in small tiles of
 ``Q @ I.T`` and keeps a running best ``k`` per query, so the cells can be large while the
-scores held at a time stay few. A final ``row_number`` window keeps the best ``k`` of each
+scores held at a time stay few. Items are visited by length, and a query stops where no
+further item can reach its list. A final ``row_number`` window keeps the best ``k`` of each
 query's ``k * n_item_blocks`` candidates.
 
 Properties that matter at scale:
@@ -29,19 +30,23 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Most queries and items of a cell, on average.
 QUERY_BLOCK = 16_384
 ITEM_BLOCK = 65_536
-# Small inputs are cut into smaller query blocks, down to this, until every core has a cell.
-LEAST_QUERY_BLOCK = 512
+# Small inputs are cut into smaller query blocks, down to this, until every core has some cells.
+LEAST_QUERY_BLOCK = 256
+CELLS_PER_CORE = 3
 # Queries and items scored in one matrix product.
 TILE_QUERIES = 1024
 TILE_ITEMS = 4096
+# The longest items are scored first in smaller tiles, because many searches end there.
+FIRST_TILE_ITEMS = 256
 
-_CELL_SCHEMA = "qb int, ib int, kind int, a int, b int, vec array<double>"
 _OUT_SCHEMA = "qid int, iid int, score double"
 
 _QUERY, _ITEM, _EXCLUDE = 0, 1, 2
@@ -52,71 +57,90 @@ def _block_of(col, n_blocks: int):
 
 
 def _merge_best(best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best scores per row, and their ids, of those kept so far and a further tile.
-
-    ``ids`` are ascending and greater than all before, so the column order settles ties.
-    """
+    """The best scores per row, and their ids, of those kept so far and a further tile; ties go to the smaller id."""
     k = best.shape[1]
     joined = np.concatenate([best, scores], axis=1)
     least = np.partition(joined, -k, axis=1)[:, -k]
     row, col = np.nonzero(joined >= least[:, None])
     values = joined[row, col]
-    order = np.lexsort((-values, row))
+    own = np.where(col < k, best_ids[row, np.minimum(col, k - 1)], ids[np.maximum(col - k, 0)])
+    order = np.lexsort((own, -values, row))
     # Each row has k candidates at least, more if some tie with the last.
-    first = np.searchsorted(row, np.arange(len(joined)))
-    take = order[first[:, None] + np.arange(k)]
-    col = col[take]
-    new_ids = np.where(col < k, np.take_along_axis(best_ids, np.minimum(col, k - 1), axis=1), ids[np.maximum(col - k, 0)])
-    return values[take], new_ids
+    take = order[np.searchsorted(row, np.arange(len(joined)))[:, None] + np.arange(k)]
+    return values[take], own[take]
+
 
+def search(
+    queries: np.ndarray, items: np.ndarray, item_ids: np.ndarray, k: int, excluded: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The best ``k`` scores of each query, their item ids, and how many pairs were scored to find them.
 
-def _vectors(rows: pd.DataFrame, normalize: bool) -> np.ndarray:
-    vecs = np.stack(rows["vec"].to_numpy()).astype(np.float64)
+    ``excluded`` holds row numbers of queries and items that must not meet. Scores that are
+    missing are minus infinity. No inner product exceeds the product of both lengths. So items
+    are visited from the longest to the shortest, and a query stops as soon as its worst kept
+    score is above what the next item can reach.
+    """
+    lengths = np.linalg.norm(items, axis=1)
+    # Lengths that are not finite come first; they never end a search.
+    order = np.argsort(-np.where(np.isfinite(lengths), lengths, np.inf), kind="stable")
+    items, item_ids, lengths = items[order], item_ids[order], lengths[order]
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    by_query = np.argsort(excluded[0], kind="stable")
+    rows, cols = excluded[0][by_query], place[excluded[1][by_query]]
+
+    best = np.full((len(queries), k), -np.inf)
+    best_ids = np.zeros((len(queries), k), dtype=np.int64)
+    scored = 0
+    for top in range(0, len(queries), TILE_QUERIES):
+        going = np.arange(top, min(len(queries), top + TILE_QUERIES))
+        reach = np.linalg.norm(queries[going], axis=1) * (1 + 1e-9)
+        own = slice(*np.searchsorted(rows, [top, top + len(going)]))
+        left, width = 0, FIRST_TILE_ITEMS
+        while left < len(items):
+            stop = best[going, -1] > reach * lengths[left]
+            going, reach = going[~stop], reach[~stop]
+            if not len(going):
+                break
+            tile = slice(left, left + width)
+            scores = queries[going] @ items[tile].T
+            scored += scores.size
+            scores[~np.isfinite(scores)] = -np.inf
+            inside = (cols[own] >= left) & (cols[own] < left + width)
+            at = np.full(TILE_QUERIES, -1)
+            at[going - top] = np.arange(len(going))
+            row = at[rows[own][inside] - top]
+            scores[row[row >= 0], cols[own][inside][row >= 0] - left] = -np.inf
+            best[going], best_ids[going] = _merge_best(best[going], best_ids[going], scores, item_ids[tile])
+            left, width = left + width, min(2 * width, TILE_ITEMS)
+    return best, best_ids, scored
+
+
+def _vectors(rows: pa.Table, normalize: bool) -> np.ndarray:
+    vecs = pc.list_flatten(rows["vec"]).to_numpy().reshape(len(rows), -1)
     return vecs / np.linalg.norm(vecs, axis=1, keepdims=True) if normalize else vecs
 
 
 def _cell_top_k(k: int, exclude_self: bool, normalize: bool):
-    """The per-cell scoring function for ``applyInPandas``."""
-
-    def score_cell(pdf: pd.DataFrame) -> pd.DataFrame:
-        queries = pdf[pdf["kind"] == _QUERY]
-        items = pdf[pdf["kind"] == _ITEM].sort_values("a", kind="stable")
-        if queries.empty or items.empty:
-            return pd.DataFrame({"qid": [], "iid": [], "score": []}).astype(
-                {"qid": "int32", "iid": "int32", "score": "float64"}
-            )
-        q, m = _vectors(queries, normalize), _vectors(items, normalize)
-        qids = queries["a"].to_numpy(dtype=np.int64)
-        iids = items["a"].to_numpy(dtype=np.int64)
-        excluded = pdf[pdf["kind"] == _EXCLUDE]
-        rows = pd.Index(qids).get_indexer(excluded["a"].to_numpy(dtype=np.int64))
-        cols = pd.Index(iids).get_indexer(excluded["b"].to_numpy(dtype=np.int64))
-        if exclude_self:
-            rows = np.append(rows, np.arange(len(qids)))
-            cols = np.append(cols, pd.Index(iids).get_indexer(qids))
-        hit = (rows >= 0) & (cols >= 0)
-        rows, cols = rows[hit], cols[hit]
-        by_row = np.argsort(rows, kind="stable")
-        rows, cols = rows[by_row], cols[by_row]
-
-        parts = []
-        for top in range(0, len(qids), TILE_QUERIES):
-            block = q[top : top + TILE_QUERIES]
-            own = slice(*np.searchsorted(rows, [top, top + len(block)]))
-            best = np.full((len(block), k), -np.inf)
-            best_ids = np.zeros((len(block), k), dtype=np.int64)
-            for left in range(0, len(iids), TILE_ITEMS):
-                scores = block @ m[left : left + TILE_ITEMS].T
-                scores[~np.isfinite(scores)] = -np.inf
-                inside = (cols[own] >= left) & (cols[own] < left + TILE_ITEMS)
-                scores[rows[own][inside] - top, cols[own][inside] - left] = -np.inf
-                best, best_ids = _merge_best(best, best_ids, scores, iids[left : left + TILE_ITEMS])
+    """The per-cell scoring function for ``applyInArrow``."""
+
+    def score_cell(cell: pa.Table) -> pa.Table:
+        queries, items, excluded = (cell.filter(pc.equal(cell["kind"], kind)).combine_chunks() for kind in (_QUERY, _ITEM, _EXCLUDE))
+        found = [np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)]
+        if len(queries) and len(items):
+            qids, iids = queries["id"].to_numpy(), items["id"].to_numpy()
+            # One row for each query with the list of its excluded items.
+            rows = pd.Index(qids).get_indexer(excluded["id"].take(pc.list_parent_indices(excluded["others"])).to_numpy())
+            cols = pd.Index(iids).get_indexer(pc.list_flatten(excluded["others"]).to_numpy())
+            if exclude_self:
+                rows = np.append(rows, np.arange(len(qids)))
+                cols = np.append(cols, pd.Index(iids).get_indexer(qids))
+            hit = (rows >= 0) & (cols >= 0)
+            best, ids, _ = search(_vectors(queries, normalize), _vectors(items, normalize), iids, k, (rows[hit], cols[hit]))
             keep = np.isfinite(best)
-            owner = np.repeat(qids[top : top + len(block)], keep.sum(axis=1))
-            parts.append(
-                pd.DataFrame({"qid": owner.astype("int32"), "iid": best_ids[keep].astype("int32"), "score": best[keep]})
-            )
-        return pd.concat(parts, ignore_index=True)
+            found = [np.repeat(qids, keep.sum(axis=1)), ids[keep], best[keep]]
+        types = pa.int32(), pa.int32(), pa.float64()
+        return pa.table([pa.array(x).cast(type_) for x, type_ in zip(found, types)], ["qid", "iid", "score"])
 
     return score_cell
 
@@ -141,24 +165,18 @@ def score_cells(
     ``exclude_cells``: ``qb, ib, qid, iid``. A query is scored against the items that
     share its ``(qb, ib)`` cells; the caller decides which cells a query visits.
     """
-    vec_type = "array<double>"
-    q = query_cells.select(
-        "qb", "ib", F.lit(_QUERY).alias("kind"), F.col("qid").cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"), F.col("vec").cast(vec_type).alias("vec"),
-    )
-    i = item_cells.select(
-        "qb", "ib", F.lit(_ITEM).alias("kind"), F.col("iid").cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"), F.col("vec").cast(vec_type).alias("vec"),
-    )
+    vec, no_vec = F.col("vec").cast("array<double>").alias("vec"), F.lit(None).cast("array<double>").alias("vec")
+    no_others = F.lit(None).cast("array<int>").alias("others")
+    q = query_cells.select("qb", "ib", F.lit(_QUERY).alias("kind"), F.col("qid").cast("int").alias("id"), no_others, vec)
+    i = item_cells.select("qb", "ib", F.lit(_ITEM).alias("kind"), F.col("iid").cast("int").alias("id"), no_others, vec)
     cells = q.unionByName(i)
     if exclude_cells is not None:
+        # A list holds at most the items of one block; single rows would cost much more to hand over.
+        lists = exclude_cells.groupBy("qb", "ib", "qid").agg(F.collect_set(F.col("iid").cast("int")).alias("others"))
         cells = cells.unionByName(
-            exclude_cells.select(
-                "qb", "ib", F.lit(_EXCLUDE).alias("kind"), F.col("qid").cast("int").alias("a"),
-                F.col("iid").cast("int").alias("b"), F.lit(None).cast(vec_type).alias("vec"),
-            )
+            lists.select("qb", "ib", F.lit(_EXCLUDE).alias("kind"), F.col("qid").cast("int").alias("id"), "others", no_vec)
         )
-    candidates = cells.groupBy("qb", "ib").applyInPandas(_cell_top_k(k, exclude_self, normalize), schema=_OUT_SCHEMA)
+    candidates = cells.groupBy("qb", "ib").applyInArrow(_cell_top_k(k, exclude_self, normalize), schema=_OUT_SCHEMA)
     return _rank_candidates(candidates, k)
 
 
@@ -185,7 +203,7 @@ def top_k_inner_product(
     if n_queries == 0 or n_items == 0:
         return spark.createDataFrame([], "qid int, position int, iid int, score double")
     n_ib = math.ceil(n_items / item_block)
-    for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_ib)
+    for_all_cores = math.ceil(CELLS_PER_CORE * spark.sparkContext.defaultParallelism / n_ib)
     n_qb = max(math.ceil(n_queries / query_block), min(for_all_cores, math.ceil(n_queries / LEAST_QUERY_BLOCK)))
     query_cells = queries.select(
         _block_of(F.col("qid"), n_qb).alias("qb"),

@@ -54,25 +54,47 @@ def test_cosine_excludes_self_and_handles_few_candidates(spark):
 
 def test_cell_larger_than_its_tiles(monkeypatch):
     import pandas as pd
+    import pyarrow as pa
 
     from ratingkit.operators import topk
 
     monkeypatch.setattr(topk, "TILE_QUERIES", 4)
     monkeypatch.setattr(topk, "TILE_ITEMS", 6)
+    monkeypatch.setattr(topk, "FIRST_TILE_ITEMS", 3)
     rng = np.random.default_rng(3)
     q = {i: rng.integers(-1, 2, 2).astype(float) for i in range(11)}
     items = {j: rng.integers(-1, 2, 2).astype(float) for j in range(40)}
     # Query 0 may see three items only, query 1 none.
     exclude = {(0, j) for j in range(3, 40)} | {(1, j) for j in range(40)} | {(i, i * 3) for i in range(2, 11)}
     rows = [(topk._QUERY, i, None, v) for i, v in q.items()] + [(topk._ITEM, j, None, v) for j, v in items.items()]
-    rows += [(topk._EXCLUDE, i, j, None) for i, j in exclude]
-    cell = pd.DataFrame(rows, columns=["kind", "a", "b", "vec"]).sample(frac=1, random_state=1)
-    got = topk._cell_top_k(5, True, False)(cell)
+    rows += [(topk._EXCLUDE, i, [j for o, j in exclude if o == i], None) for i in q]
+    cell = pd.DataFrame(rows, columns=["kind", "id", "others", "vec"]).sample(frac=1, random_state=1)
+    schema = pa.schema({"kind": pa.int32(), "id": pa.int32(), "others": pa.list_(pa.int32()), "vec": pa.list_(pa.float64())})
+    got = topk._cell_top_k(5, True, False)(pa.Table.from_pandas(cell, schema)).to_pandas()
     expected = brute_force(q, items, 5, exclude, exclude_self=True)
     for i in q:
         assert got[got["qid"] == i]["iid"].tolist() == [j for j, _ in expected[i]]
 
 
+def test_search_ends_early_with_the_same_lists():
+    from ratingkit.operators.topk import search
+
+    rng = np.random.default_rng(8)
+    q = rng.normal(size=(1500, 6)) + 1
+    # Few long items and many short ones, some of them alike.
+    items = (rng.normal(size=(3000, 6)) + 1) * rng.pareto(2, size=(3000, 1))
+    items[1000:1100] = items[:100]
+    ids = rng.permutation(10_000)[:3000]
+    excluded = rng.integers(0, 1500, 9000), rng.integers(0, 3000, 9000)
+    best, best_ids, scored = search(q, items, ids, 10, excluded)
+    assert scored < 0.5 * 1500 * 3000
+    scores = q @ items.T
+    scores[excluded] = -np.inf
+    for i in range(1500):
+        first = np.lexsort((ids, -scores[i].round(9)))[:10]
+        assert best[i] == pytest.approx(scores[i][first]) and best_ids[i].tolist() == ids[first].tolist()
+
+
 def test_approximate_search_recall_and_exact_scores(spark):
     from ratingkit.operators.approx_topk import approx_top_k_inner_product
 
