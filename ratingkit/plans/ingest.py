@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ratingkit.functions.text import strip_whitespace
 from ratingkit.operators.events import EVENT_COLUMNS, classify_events, narrow_id, normalize_source
-from ratingkit.plans.writes import write_partitions
 from ratingkit.sources.lines import classify_lines, rating_text, trim_export_lines
 
 CLEAN, REJECTED = "clean", "rejected"
@@ -90,14 +89,19 @@ def _line_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def replace_line_files(lines: DataFrame, path: str) -> None:
-    """Parse whole export files and replace what the tables at ``path`` hold of them."""
-    write_partitions(_line_rows(lines).withColumn("source_file", F.sha1("file_name")), path, ["status", "source_file"])
+def append_line_tables(lines: DataFrame, path: str) -> None:
+    """Parse export lines and add them to the tables at ``path``, which may then hold a line repeatedly."""
+    _line_rows(lines).write.mode("append").partitionBy("status").parquet(path)
 
 
-def read_line_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(ratings, rejected)`` written by :func:`write_line_tables`."""
+def read_line_tables(spark: SparkSession, path: str, appended: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(ratings, rejected)`` written by :func:`write_line_tables`.
+
+    With ``appended``, for tables of :func:`append_line_tables`, each line of a file counts once.
+    """
     stored = spark.read.schema(LINE_TABLES).parquet(path)
+    if appended:
+        stored = stored.dropDuplicates(["file_name", "line_no"])
     ratings = stored.where(F.col("status") == CLEAN).select("file_name", "line_no", "user_id", "movie_id", "rating")
     rejected = stored.where(F.col("status") == REJECTED).select("file_name", "line_no", "reason", "value")
     return ratings, rejected

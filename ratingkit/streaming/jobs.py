@@ -23,6 +23,7 @@ from ratingkit.plans.workspace import cut_lineage
 from ratingkit.plans.writes import write_partitions
 from ratingkit.streaming.sources import lines_stream, log_stream
 
+REJECTED_SCHEMA = "rating_id bigint, user_id bigint, movie_id bigint, rating double, reason string"
 EVENT_SCHEMA = "rating_id bigint, day date, sq_err double, ingest_day date"
 DAILY_SCHEMA = "day date, n bigint, sse double, ingest_day date"
 
@@ -40,12 +41,13 @@ def _run(query_writer, checkpoint: str) -> None:
 def ingest_lines_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 8):
     """Parse export lines as files land: ratings and quarantined lines under ``out``.
 
-    An export file arrives whole, and its lines replace what is stored of that file, so a
-    repeated batch doesn't double them. Returns ``(ratings, rejected)``.
+    An export file may be spread over any number of landing files. Each batch adds its lines;
+    a line is known by its file and number, so reading counts one that came repeatedly once.
+    Returns ``(ratings, rejected)``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest.replace_line_files(batch, out)
+        ingest.append_line_tables(batch, out)
 
     _run(lines_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
     return read_lines_output(spark, out)
@@ -53,7 +55,7 @@ def ingest_lines_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def read_lines_output(spark: SparkSession, out: str):
     """``(ratings, rejected)`` written by :func:`ingest_lines_stream`."""
-    return ingest.read_line_tables(spark, out)
+    return ingest.read_line_tables(spark, out, appended=True)
 
 
 # --- current ratings ---------------------------------------------------------------
@@ -71,16 +73,23 @@ def current_ratings_stream(
 
     Of each micro-batch the latest clean event per pair is merged into the table of
     :mod:`ratingkit.plans.merge`, which keeps clears. No event is dropped for arriving late,
-    and replays change nothing.
+    and replays change nothing. Invalid events go to a quarantine beside the ratings, which
+    :func:`read_quarantine` returns.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge.merge_events(_clean(batch, movies), table)
+        ev.rejected_events(batch, movies).write.mode("append").parquet(f"{table}/quarantine")
 
     _run(log_stream(spark, landing, max_files).writeStream.foreachBatch(write_batch), checkpoint)
     return merge.read_current(spark, table)
 
 
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Invalid events that :func:`current_ratings_stream` met, each once, with the first check that failed."""
+    return read_if_written(spark, f"{table}/quarantine", REJECTED_SCHEMA).dropDuplicates(["rating_id"])
+
+
 # --- daily model error -------------------------------------------------------------
 
 

@@ -2,6 +2,9 @@
 
 ``rating_log`` and ``rating_lines`` are read as streams, straight from their files. Each job
 reads everything that has arrived, stops, and returns the state of its table.
+
+``run`` is the folder that keeps a job's tables and its progress. A scheduled job passes the
+same one each time and goes on where it stopped; without one, a job starts afresh.
 """
 
 from __future__ import annotations
@@ -20,39 +23,39 @@ def _vectors(t: Tables) -> tuple[DataFrame, DataFrame]:
     return fac.user_vectors(t.user_factors, VERSION, "vec"), fac.movie_vectors(t.movie_factors, VERSION, "vec")
 
 
-def stream_ingest_rating_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest_rating_lines(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """Export lines parsed as they arrive."""
-    run = new_run_dir(spark, "stream_lines")
+    run = run or new_run_dir(spark, "stream_lines")
     return jobs.ingest_lines_stream(spark, table_path(sf_dir, RATING_LINES), f"{run}/out", f"{run}/checkpoint")[0]
 
 
-def stream_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """Current ratings kept up to date from the log."""
-    run = new_run_dir(spark, "stream_current")
+    run = run or new_run_dir(spark, "stream_current")
     log = table_path(sf_dir, RATING_LOG)
     return jobs.current_ratings_stream(spark, log, Tables(spark, sf_dir).movies, f"{run}/table", f"{run}/checkpoint")
 
 
-def stream_daily_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_model_error(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """The stored model's error for each day of rating."""
     t = Tables(spark, sf_dir)
-    run = new_run_dir(spark, "stream_daily_error")
+    run = run or new_run_dir(spark, "stream_daily_error")
     log = table_path(sf_dir, RATING_LOG)
     return jobs.daily_error_stream(spark, log, t.movies, *_vectors(t), f"{run}/daily", f"{run}/checkpoint")
 
 
-def _new_users(spark: SparkSession, sf_dir: str, k: int | None):
+def _new_users(spark: SparkSession, sf_dir: str, k: int | None, run: str | None):
     t = Tables(spark, sf_dir)
-    run = new_run_dir(spark, "stream_new_users")
+    run = run or new_run_dir(spark, "stream_new_users")
     log = table_path(sf_dir, RATING_LOG)
     return jobs.new_users_stream(spark, log, t.movies, *_vectors(t), VERSION, f"{run}/table", f"{run}/checkpoint", k=k)
 
 
-def stream_fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_fold_in_new_users(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """Vectors of users whom the stored model doesn't know."""
-    return _new_users(spark, sf_dir, None)[0]
+    return _new_users(spark, sf_dir, None, run)[0]
 
 
-def stream_recommend_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_recommend_new_users(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """Top-ten lists of users whom the stored model doesn't know."""
-    return _new_users(spark, sf_dir, 10)[1]
+    return _new_users(spark, sf_dir, 10, run)[1]

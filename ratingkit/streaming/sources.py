@@ -30,5 +30,5 @@ def log_stream(spark: SparkSession, folder: str, max_files: int = 8) -> DataFram
 
 
 def lines_stream(spark: SparkSession, folder: str, max_files: int = 8) -> DataFrame:
-    """Export lines, each export file arriving whole inside one landing file."""
+    """Lines of export files, as files with some of them land."""
     return stream_files(spark, folder, RATING_LINES_SCHEMA, max_files)

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit.operators import events as ev
 from ratingkit.plans import merge
 from ratingkit.sources.lines import parse_ratings_strict
 from ratingkit.streaming import jobs, queries
@@ -66,6 +67,43 @@ def test_current_ratings_survive_a_new_checkpoint(spark, scratch, land, movies):
     assert run("b") == {(1, 10, 4.0), (2, 10, 2.0), (1, 11, 3.0)}
 
 
+def test_export_files_may_be_spread_over_landing_files(spark, scratch, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/rating_lines.parquet")
+    one = lines.groupBy("file_name").count().orderBy(F.desc("count")).first()["file_name"]
+    lines = lines.where(F.col("file_name") == one)
+    lines.repartition(24).write.parquet(f"{scratch}/lines")
+    run = lambda checkpoint: jobs.ingest_lines_stream(spark, f"{scratch}/lines", f"{scratch}/out", f"{scratch}/{checkpoint}")
+    for checkpoint in ("a", "a", "new checkpoint"):
+        ratings, rejected = run(checkpoint)
+        numbers = sorted(r["line_no"] for r in ratings.union(rejected.select("file_name", "line_no", *[F.lit(None)] * 3)).collect())
+        assert numbers == sorted(r["line_no"] for r in lines.collect())
+        assert 0 < rejected.count() < ratings.count()
+
+
+def test_a_stopped_stream_goes_on_where_it_was(spark, scratch, data_dir, monkeypatch):
+    tables = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{tables}/rating_log.parquet").repartition(20)
+    log.write.parquet(f"{scratch}/in/rating_log.parquet")
+    spark.read.parquet(f"{tables}/movies.parquet").write.parquet(f"{scratch}/in/movies.parquet")
+    merge_events, calls = merge.merge_events, []
+
+    def stop_in_second_batch(events, table):
+        calls.append(table)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        merge_events(events, table)
+
+    monkeypatch.setattr(merge, "merge_events", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped"):
+        queries.stream_current_ratings(spark, f"{scratch}/in", f"{scratch}/run")
+    found = queries.stream_current_ratings(spark, f"{scratch}/in", f"{scratch}/run")
+    assert len(calls) == 4, "the first batch is not read again"
+    key = lambda df: sorted(r[0] for r in df.select("rating_id").collect())
+    movies = spark.read.parquet(f"{tables}/movies.parquet")
+    assert key(found) == key(ev.current_ratings(log, movies))
+    assert key(jobs.read_quarantine(spark, f"{scratch}/run/table")) == key(ev.rejected_events(log, movies)) != []
+
+
 def test_a_merged_day_takes_later_events(spark, scratch):
     schema = "user_id int, movie_id int, rating double, rated_at timestamp, rating_id bigint, ingested_at timestamp"
     first = [(1, 10, 4.0, dt.datetime(2024, 3, 1, 1), 1, dt.datetime(2024, 3, 1, 1))]
