@@ -19,6 +19,7 @@ from ratingkit.operators import profile as prof
 from ratingkit.operators import sampling as smp
 from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
+from ratingkit.operators.activity import active_by_day, daily_summaries
 from ratingkit.operators.align import align_versions
 from ratingkit.operators.dense_core import dense_core
 from ratingkit.operators.explain import explain_lists
@@ -149,6 +150,13 @@ def rating_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- profiles, samples and splits of current ratings -----------------------------
 
 
+def active_raters_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Users and movies active in the 30 days up to each day, from a table of daily summaries."""
+    t = _t(spark, sf_dir)
+    rated = ev.clean_events(t.rating_log, t.movies).where(F.col("rating").isNotNull())
+    return active_by_day(write_table(daily_summaries(rated), new_run_dir(spark, "daily_activity")))
+
+
 def user_rating_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prof.user_rating_counts(_current(_t(spark, sf_dir)))
 
