@@ -238,21 +238,6 @@ def compare_versions(
     )
 
 
-def compare_errors(named_mse: DataFrame, tolerance: float = AGREEMENT_TOLERANCE) -> DataFrame:
-    """Pairwise agreement of named errors: ``model_a, model_b, mse_a, mse_b, abs_diff, agree``.
-
-    ``named_mse`` has one row per model (``model``, ``mse``); pairs are formed with
-    ``model_a < model_b``.
-    """
-    a = named_mse.select(F.col("model").alias("model_a"), F.col("mse").alias("mse_a"))
-    b = named_mse.select(F.col("model").alias("model_b"), F.col("mse").alias("mse_b"))
-    pairs = a.join(b, F.col("model_a") < F.col("model_b"))
-    diff = F.abs(F.col("mse_a") - F.col("mse_b"))
-    return pairs.select(
-        "model_a", "model_b", "mse_a", "mse_b", diff.alias("abs_diff"), (diff <= F.lit(tolerance)).alias("agree")
-    )
-
-
 ACTIVITY_BUCKETS = (("1-9", 1, 9), ("10-49", 10, 49), ("50-199", 50, 199), ("200+", 200, None))
 
 
