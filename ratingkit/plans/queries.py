@@ -21,10 +21,11 @@ from ratingkit.operators import scoring as sc
 from ratingkit.operators import solve as sol
 from ratingkit.operators.activity import active_by_day, daily_summaries
 from ratingkit.operators.align import align_versions
+from ratingkit.operators.also_liked import also_liked
 from ratingkit.operators.dense_core import dense_core
 from ratingkit.operators.explain import explain_lists
 from ratingkit.operators.resample import compare_with_interval
-from ratingkit.plans import backtest, ingest, recommend, user_vectors
+from ratingkit.plans import backtest, combine, ingest, recommend, user_vectors
 from ratingkit.plans.workspace import cut_lineage, lasting_dir, new_run_dir
 from ratingkit.plans.writes import write_table
 from ratingkit.sources import lines as ln
@@ -369,6 +370,11 @@ def similar_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend.similar_movies(movies, K)
 
 
+def also_liked_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each movie the ten that its fans also like, from ratings alone."""
+    return also_liked(_current(_t(spark, sf_dir)), K)
+
+
 def approx_recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top-k unrated movies per user by an inverted-file search over movie clusters."""
     t = _t(spark, sf_dir)
@@ -434,6 +440,17 @@ def als_sweeps_from_stored_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# --- both sources ----------------------------------------------------------------
+
+
+def merge_exports_into_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest ratings of the event log and the text exports, written with a quarantine of what both may not add."""
+    t = _t(spark, sf_dir)
+    run = new_run_dir(spark, "combined_ratings")
+    write_table(combine.rejected_rows(t.rating_log, t.movies, t.rating_lines), f"{run}/rejected")
+    return write_table(combine.combine_ratings(t.rating_log, t.movies, t.rating_lines), f"{run}/ratings")
+
+
 # --- maintained tables -----------------------------------------------------------
 
 # Ingest day up to which the first catch-up run of the merge job applies batches.

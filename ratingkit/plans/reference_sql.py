@@ -378,6 +378,51 @@ SELECT r.model_version, (SELECT count(DISTINCT user_id) FROM lists l WHERE l.mod
 FROM by_times r GROUP BY r.model_version"""
 
 
+MERGE_EXPORTS_INTO_RATINGS = f"""WITH {_EVENTS}, {_LINES},
+both_sources AS (
+  SELECT user_id, movie_id, rating, rated_at, 'log' AS origin, rating_id, '' AS file_name, 0 AS line_no FROM clean
+  UNION ALL
+  SELECT user_id, movie_id, rating,
+         CASE WHEN regexp_full_match(trim(parts[4], {_WS}), '[0-9]{{10}}') THEN to_timestamp(CAST(trim(parts[4], {_WS}) AS BIGINT)) END,
+         'export', 0, file_name, line_no
+  FROM lines
+  WHERE reason IS NULL AND user_id >= 0 AND movie_id IN (SELECT movie_id FROM movies)
+    AND rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0)
+),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+    ORDER BY rated_at DESC NULLS LAST, origin DESC, rating_id DESC, file_name DESC, line_no DESC) AS rn
+  FROM both_sources
+)
+SELECT user_id, movie_id, rating, rated_at, origin FROM last WHERE rn = 1 AND rating IS NOT NULL"""
+
+ALSO_LIKED_MOVIES = f"""WITH {_CURRENT},
+likes AS (SELECT user_id, movie_id FROM current WHERE rating >= 4),
+total AS (SELECT count(DISTINCT user_id) AS n FROM likes),
+fans AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS also_movie_id, count(*) AS n_both
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+),
+cells AS (
+  SELECT p.*, t.n AS users, unnest([
+    [n_both, fa.n, fb.n], [fa.n - n_both, fa.n, t.n - fb.n],
+    [fb.n - n_both, t.n - fa.n, fb.n], [t.n - fa.n - fb.n + n_both, t.n - fa.n, t.n - fb.n]]) AS cell
+  FROM pairs p JOIN fans fa ON fa.movie_id = p.movie_id JOIN fans fb ON fb.movie_id = p.also_movie_id, total t
+  WHERE n_both * t.n > fa.n * fb.n
+),
+scored AS (
+  SELECT movie_id, also_movie_id, n_both,
+         2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * users / (cell[2] * cell[3])) ELSE 0 END) AS score
+  FROM cells GROUP BY ALL
+),
+placed AS (
+  -- Rounded, so that scores which are equal but for the order of their sums go by the smaller id.
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 8) DESC, also_movie_id) AS position FROM scored
+)
+SELECT movie_id, CAST(position AS INTEGER) AS position, also_movie_id, n_both, score FROM placed WHERE position <= 10"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -419,4 +464,6 @@ def reference_sql() -> dict[str, str]:
         "recommend_users_for_movies": RECOMMEND_USERS_FOR_MOVIES,
         "similar_movies": SIMILAR_MOVIES,
         "expand_ratings_fractal": EXPAND_RATINGS_FRACTAL,
+        "merge_exports_into_ratings": MERGE_EXPORTS_INTO_RATINGS,
+        "also_liked_movies": ALSO_LIKED_MOVIES,
     }

@@ -21,6 +21,7 @@ from ratingkit.operators import scoring as sc
 from ratingkit.operators.als import AlsSettings, factor_tables, fit_als, score_with_model
 from ratingkit.operators.expand import DEFAULT_PATTERN, expand_fractal
 from ratingkit.operators.factors import PREVIOUS_VERSION, movie_vectors, user_vectors
+from ratingkit.operators.learned_pattern import expand_realistic
 from ratingkit.operators.solve import solve_movies, solve_users
 from ratingkit.plans import halving, ingest
 from ratingkit.plans.backtest import fit_for_release
@@ -36,6 +37,8 @@ GRID_ITERATIONS = (10, 15)
 GRID_REGS = (0.01, 0.1)
 
 N_FOLDS = 5
+# How many times the current ratings the expansion by a learned pattern gives.
+REALISTIC_TIMES = 10
 
 
 # --- jobs over DataFrames --------------------------------------------------------
@@ -292,6 +295,14 @@ def expand_ratings_fractal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(expanded, new_run_dir(spark, "expanded"))
 
 
+def expand_ratings_realistic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten times the current ratings by a pattern learned from them, written as a table."""
+    from ratingkit.plans.writes import write_table
+
+    ratings = cut_lineage(_current(spark, sf_dir).select("user_id", "movie_id", "rating"))
+    return write_table(expand_realistic(ratings, REALISTIC_TIMES), new_run_dir(spark, "expanded_realistic"))
+
+
 def fractal_expand_and_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scaling run: expand current ratings, then fit and evaluate: ``n_ratings, n_users, n_movies, mse``."""
     expanded = cut_lineage(expand_fractal(cut_lineage(_current(spark, sf_dir).select("user_id", "movie_id", "rating"))))
