@@ -32,9 +32,9 @@ from ratingkit.llm.common import steps, texts_of
 MIN_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.27
 MAX_WORD_DISTANCE = 0.4
-# Size of a language's list of common words, and the most bytes such a word has.
+# Size of a language's list of common words, and the most characters such a word has.
 COMMON_WORDS = 30
-COMMON_WORD_BYTES = 4
+COMMON_WORD_CHARS = 4
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -89,6 +89,13 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def is_short(word: bytes) -> bool:
+    """Whether a word in UTF-8 has at most ``COMMON_WORD_CHARS`` characters, in any script."""
+    if len(word) <= COMMON_WORD_CHARS:
+        return True
+    return len(word) <= 4 * COMMON_WORD_CHARS and not word.isascii() and len(word.decode("utf-8", "surrogatepass")) <= COMMON_WORD_CHARS
+
+
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance of each row of ``counts`` to the distribution ``reference``."""
     p = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
@@ -123,7 +130,7 @@ def learn_references(docs: DataFrame) -> dict[str, Reference]:
                     own = text.encode("utf-8", "surrogatepass").split()
                     classes[lang][:-1] += row
                     classes[lang][-1] += len(own)
-                    words[lang].update([w for w in own if len(w) <= COMMON_WORD_BYTES])
+                    words[lang].update(filter(is_short, own))
                 done += len(step)
         for lang, found in words.items():
             # Rows without a word carry the character classes, and last the number of words.

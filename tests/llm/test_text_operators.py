@@ -119,6 +119,17 @@ def test_quality_rejects_short_tables_and_no_good_document(spark, data_dir):
     assert tables.where("word_distance > 0.4 AND NOT kept").count() > 50
 
 
+def test_a_language_in_another_script_leaves_the_word_check_on(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "lang", "text")
+    # Made up for the test: as in Russian prose, many words are short, but longer than four bytes.
+    short, rare = "что как это она они был все еще мне нас".split(), "человек дорога машина который город".split()
+    texts = [" ".join(f"{short[(i + k) % 10]} {rare[k % 5]}{k * i % 97}" for k in range(80)) for i in range(200)]
+    more = docs.unionByName(spark.createDataFrame([("ru", t) for t in texts], "lang string, text string"), allowMissingColumns=True)
+    tables = docs.where("text LIKE '% | % | % | % | %'").cache()
+    rejected = [quality.judge(tables, quality.learn_references(d)).where("word_distance > 0.4").count() for d in (docs, more)]
+    assert rejected[0] == rejected[1] > 50
+
+
 def test_language_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
