@@ -1,8 +1,8 @@
 """Byte-level BPE: exact encoding in linear time, and decoding.
 
 The vocabulary is a file of token bytes and ranks. Its tokens, with bytes mapped to
-Latin-1 characters, go into an Aho-Corasick automaton, which finds all tokens in a run of
-text in one pass. A sequence of tokens is what merging by rank produces if and only if
+Latin-1 characters, go into the trie of an Aho-Corasick automaton, which tells how long a
+token at a place can be. A sequence of tokens is what merging by rank produces if and only if
 each two neighbours are, so encoding walks forward with the longest token at each place
 that may follow the one before, and backtracks to shorter ones where no token fits.
 Whether two tokens may be neighbours is settled once by merging their bytes, and
@@ -10,7 +10,8 @@ remembered. A place from which the rest can't be encoded is never tried twice, w
 the walk linear.
 
 Defined results: a null or empty text has no tokens and decodes to no bytes. Repeated rows
-get equal results. Other columns are kept; a column with the name of a result is replaced.
+get equal results. An empty table gives an empty result. Other columns are kept; a column
+with the name of a result is replaced.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.llm.common import texts_of
 
 # The runs of text that are encoded apart, as the vocabulary file's documentation states them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,8 +48,9 @@ class ByteBpe:
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
-            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
-        self.automaton.make_automaton()
+            self.automaton.add_word(token.decode("latin-1"), rank)
+        self.longest = max(map(len, ranks))
+        self.token_bytes = pa.array(self.tokens, pa.binary())
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
@@ -83,37 +87,32 @@ class ByteBpe:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        # The tokens that begin at each byte; the automaton reports the last to end last, so the longest comes last.
-        begins: list[list[int]] = [[] for _ in data]
-        for end, (reach, rank) in self.automaton.iter(data.decode("latin-1")):
-            begins[end - reach].append(rank)
-        tokens, neighbours = self.tokens, self.neighbours
+        rank, neighbours, reach = self.ranks.get, self.neighbours, self.longest
+        text, longest_prefix = data.decode("latin-1"), self.automaton.longest_prefix
         out: list[int] = []
-        untried = [reversed(begins[0])]
         dead = set()
         at, last = 0, -1
+        size = longest_prefix(text[:reach])
         while at < len(data):
-            for token in untried[-1]:
-                if last >= 0:
-                    fits = neighbours.get((last, token))
+            while size:
+                token = rank(data[at : at + size])
+                if token is not None:
+                    fits = last < 0 or neighbours.get((last, token))
                     if fits is None:
                         fits = self._learn_neighbours(last, token)
-                    if not fits:
-                        continue
-                end = at + len(tokens[token])
-                if dead and (end, token) in dead:
-                    continue
+                    if fits and not (dead and (at + size, token) in dead):
+                        break
+                size -= 1
+            if size:
                 out.append(token)
-                at, last = end, token
-                if at < len(data):
-                    untried.append(reversed(begins[at]))
-                break
+                at, last = at + size, token
+                size = longest_prefix(text[at : at + reach])
             else:
-                # Nothing fits here: give up the token that led to this place.
+                # Nothing fits here: try a shorter token than the one that led to this place.
                 dead.add((at, last))
-                untried.pop()
-                at -= len(tokens[out.pop()])
-                last = out[-1] if out else -1
+                size = len(self.tokens[out.pop()])
+                at, last = at - size, out[-1] if out else -1
+                size -= 1
         return out
 
     def _encode_word(self, word: str) -> bytes:
@@ -144,8 +143,12 @@ class ByteBpe:
             ids.append(own)
         return b"".join(ids)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids. Those of all tokens lie in a row already, so only the ends of lists are looked up."""
+        data = self.token_bytes.take(ids.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        token_ends = np.frombuffer(data.buffers()[1], dtype="<i4", count=len(data) + 1) if len(data) else np.zeros(1, "<i4")
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(token_ends[ends]), data.buffers()[2]])
 
 
 @lru_cache(maxsize=1)
@@ -166,7 +169,7 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary_path)
-        return _lists([codec.encode(t) if t else b"" for t in texts.to_pylist()])
+        return _lists([codec.encode(t) if t else b"" for t in texts_of(texts)])
 
     return docs.withColumn("ids", ids("text"))
 
@@ -176,7 +179,6 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def data(ids: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary_path)
-        return pa.array([codec.decode(x) if x else b"" for x in (ids[i].as_py() for i in range(len(ids)))], pa.binary())
+        return _codec(vocabulary_path).decode(ids)
 
     return encoded.withColumn("decoded", data("ids"))

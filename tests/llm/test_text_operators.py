@@ -47,6 +47,16 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, folder):
         assert bytes(row["decoded"]) == (text or "").encode()
 
 
+def test_byte_bpe_of_odd_tables(spark, folder):
+    path = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    docs = frame(spark, ["x" * 300_000 + " end", None]).selectExpr("doc_id", "text", "'old' AS ids", "1 AS decoded", "2 AS kept")
+    both = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    assert sorted((r["doc_id"], len(r["decoded"]), r["kept"]) for r in both.collect()) == [(0, 300_004, 2), (1, 0, 2)]
+    nothing = byte_bpe.decode(docs.selectExpr("doc_id", "CAST(NULL AS array<int>) AS ids"), path)
+    assert [bytes(r["decoded"]) for r in nothing.collect()] == [b"", b""]
+    assert byte_bpe.decode(byte_bpe.encode(docs.limit(0), path), path).count() == 0
+
+
 def test_word_tokenizer_equals_the_library(folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     reference = Tokenizer.from_file(path)
