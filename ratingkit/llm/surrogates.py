@@ -61,10 +61,18 @@ PATTERNS = {
     "ipv6": rf"(?<![\p{{L}}\p{{N}}:.]){IPV6_START}(?:(?::{HEX}){{7}}|(?::{HEX}){{0,6}}:(?::{HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     "name": rf"(?<!\p{{L}}){HONORIFIC}{PARTICLES}{{0,3}}{NAME_WORD}(?: {PARTICLES}{{0,3}}{NAME_WORD}){{0,2}}",
 }
-ANY = "|".join(PATTERNS.values())
 MAX_DRAWS = 50
 
 
+def has_entity(text: Column) -> Column:
+    """Whether one of the patterns fits somewhere; most texts are settled by the signs, which are quick to look for."""
+    numbers = "|".join(PATTERNS[kind] for kind in ("phone", "card", "iban", "ssn", "ip"))
+    initials = "".join(sorted({word[0] for word in MALE + FEMALE + TITLES}))
+    found = (text.contains("@") & text.rlike(PATTERNS["email"])) | (text.rlike(r"\d") & text.rlike(numbers))
+    found = found | (text.contains(":") & text.rlike(PATTERNS["ipv6"])) | text.rlike(PATTERNS["secret"])
+    return F.coalesce(found | text.rlike(f"(?=[{initials}])(?:{PATTERNS['name']})"), F.lit(False))
+
+
 def _all(text: Column, pattern: str) -> Column:
     """Each different match; a look ahead finds those that overlap, so a number is seen also behind other digits."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), F.lit(1)))
@@ -235,7 +243,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_entities BIGINT``."""
     columns = [c for c in docs.columns if c != "n_entities"]
-    found = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    found = has_entity(F.col("text"))
     pattern = F.col("pattern")
     hits = docs.where(found).select(F.struct(*columns).alias("row"), _names(F.col("text")).alias("names"))
     hits = hits.select("row", "names", _pattern(F.col("row.text"), F.col("names")).alias("pattern"))
