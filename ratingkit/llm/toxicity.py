@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from ratingkit.llm.common import stored
 
 MAX_LABELLED = 10_000
-MAX_FEATURES = 5_000
 # A telling feature occurs in this share of toxic documents at least, and this much more often than in others.
 MIN_SHARE = 0.02
 MIN_RATIO = 20
@@ -147,8 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     often = F.col("toxic") / max(1, n_toxic)
     rare = (F.col("clean") + 0.5) / max(1, n_clean)
     best = counts.where((F.col("toxic") >= 5) & (often >= MIN_SHARE) & (often >= MIN_RATIO * rare))
-    features = [r["feature"] for r in best.orderBy(F.desc(often / rare), "feature").limit(MAX_FEATURES).collect()]
-    number = {f: i for i, f in enumerate(sorted(features))}
+    # At most 1 / MIN_SHARE times as many as a toxic document has on average.
+    number = {r["feature"]: i for i, r in enumerate(best.select("feature").orderBy("feature").collect())}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
