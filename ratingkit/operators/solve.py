@@ -7,9 +7,9 @@ weighting Spark's ALS uses), i.e. it solves the normal equations
     (sum_i h_i h_i^T + reg * n_u * I) w = sum_i r_ui h_i.
 
 The sums are ordinary grouped ``SUM`` aggregates over the joined ratings (one column per
-upper-triangle Gram entry and per right-hand-side entry), computed with map-side partial
-aggregation, so a user with millions of ratings is reduced on every executor before the
-shuffle. Only the final rank x rank solve is Python: a pandas UDF that solves a whole
+upper-triangle Gram entry and per right-hand-side entry). Ratings are shuffled with their
+vector before they are summed: the sums of an id are many times as large, and where each has
+few ratings in a task, adding up first would save nothing. Only the final rank x rank solve is Python: a pandas UDF that solves a whole
 Arrow batch of small systems with one batched ``numpy.linalg.solve`` call.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.vectors import DEFAULT_RANK, element
+from ratingkit.operators.rating_blocks import Model, RatingBlocks
 from ratingkit.operators.scoring import DEFAULT_REG
 from ratingkit.plans.workspace import cut_lineage
 
@@ -51,22 +52,20 @@ def normal_equations(
     solve_col: str,
     fixed_col: str,
     rank: int = DEFAULT_RANK,
-    models: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per ``solve_col`` id: the Gram sums, right-hand side and rating count.
 
     ``ratings`` has ``solve_col, fixed_col, rating``; ``fixed`` has ``fixed_col, vec``.
-    Ratings whose fixed side has no vector drop out of the inner join. If ``fixed`` holds the
-    vectors of several models, ``models`` names the columns that tell them apart.
+    Ratings whose fixed side has no vector drop out of the inner join.
     """
-    joined = ratings.select(solve_col, fixed_col, "rating").join(fixed.select(fixed_col, *models, "vec"), fixed_col)
+    joined = ratings.select(solve_col, fixed_col, "rating").join(fixed.select(fixed_col, "vec"), fixed_col)
+    joined = joined.select(solve_col, "rating", "vec").repartition(solve_col)
     v = [element(F.col("vec"), i) for i in range(rank)]
     gram = [F.sum(v[i] * v[j]).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
     rhs = [F.sum(F.col("rating") * v[i]).alias(f"b{i}") for i in range(rank)]
-    sums = joined.groupBy(solve_col, *models).agg(F.count(F.lit(1)).alias("n_ratings"), *gram, *rhs)
+    sums = joined.groupBy(solve_col).agg(F.count(F.lit(1)).alias("n_ratings"), *gram, *rhs)
     return sums.select(
         solve_col,
-        *models,
         "n_ratings",
         F.array(*[F.col(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]).alias("gram"),
         F.array(*[F.col(f"b{i}") for i in range(rank)]).alias("rhs"),
@@ -120,17 +119,20 @@ def als_sweeps(
 ) -> tuple[DataFrame, DataFrame]:
     """Alternate ``sweeps`` times: all users from the movie vectors, then all movies from those users.
 
-    The ratings are stored once. Each half-step is written to the checkpoint directory, so the plan of step ``s``
-    starts from stored vectors rather than replaying all earlier steps, and a lost
-    executor costs at most one half-step. Returns ``(user_vecs, movie_vecs)`` with
-    columns ``<id>, vec``.
+    The ratings stay in stored blocks (:mod:`ratingkit.operators.rating_blocks`), and each
+    half-step's vectors are written down, so the plan of a step starts from stored vectors and a
+    lost executor costs at most one half-step. Returns ``(user_vecs, movie_vecs)`` with columns
+    ``<id>, vec``.
     """
-    ratings = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
-    movies = start_movie_vecs.select("movie_id", "vec")
-    users = None
-    for _ in range(sweeps):
-        users = cut_lineage(solve_users(ratings, movies, reg, rank).select("user_id", F.col("features").alias("vec")))
-        movies = cut_lineage(solve_movies(ratings, users, reg, rank).select("movie_id", F.col("features").alias("vec")))
-    if users is None:
-        users = ratings.sparkSession.createDataFrame([], "user_id int, vec array<double>")
-    return users, movies
+    if reg <= 0:
+        raise ValueError("reg must be positive so that every system has a unique solution")
+    if not sweeps:
+        return ratings.sparkSession.createDataFrame([], "user_id int, vec array<double>"), start_movie_vecs.select("movie_id", "vec")
+    models = [Model(rank, reg)]
+    stored = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
+    with RatingBlocks(stored, precise=True) as blocks:
+        movies = blocks.start("movie_id", start_movie_vecs)
+        for _ in range(sweeps):
+            users = blocks.stored(blocks.solve("user_id", movies, models))
+            movies = blocks.stored(blocks.solve("movie_id", users, models))
+    return users.select(F.col("id").alias("user_id"), "vec"), movies.select(F.col("id").alias("movie_id"), "vec")
