@@ -55,3 +55,16 @@ def test_only_vectors_are_shuffled(ratings, movie_vecs, capsys):
         fixed = blocks.stored(blocks.start("movie_id", movie_vecs))
         blocks.solve("user_id", fixed, [Model(3, 0.1)]).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.fixture()
+def no_plain_half_steps(monkeypatch):
+    def shuffled(*_):
+        raise AssertionError("a half-step shuffles all ratings")
+
+    monkeypatch.setattr(solve, "normal_equations", shuffled)
+
+
+def test_sweeps_leave_the_ratings_in_their_blocks(ratings, movie_vecs, no_plain_half_steps):
+    users, movies = solve.als_sweeps(ratings, movie_vecs, 2, 0.1, 3)
+    assert (users.count(), movies.count()) == (ratings.select("user_id").distinct().count(), 30)
