@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.operators import scoring, solve
 from ratingkit.operators.rating_blocks import Model, RatingBlocks, held_out_error, total_figures
+from ratingkit.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,9 @@ def no_plain_half_steps(monkeypatch):
 def test_sweeps_leave_the_ratings_in_their_blocks(ratings, movie_vecs, no_plain_half_steps):
     users, movies = solve.als_sweeps(ratings, movie_vecs, 2, 0.1, 3)
     assert (users.count(), movies.count()) == (ratings.select("user_id").distinct().count(), 30)
+
+
+def test_the_convergence_curve_leaves_the_ratings_in_their_blocks(ratings, no_plain_half_steps):
+    curve = training.convergence_curve(ratings, 4, 0.1).collect()
+    assert [r["iterations"] for r in curve] == [1, 2, 3, 4] and {r["n"] for r in curve} == {ratings.count()}
+    assert all(b["objective"] <= a["objective"] * (1 + 1e-6) for a, b in zip(curve, curve[1:]))
