@@ -54,8 +54,10 @@ def test_each_model_leaves_out_its_own_part(ratings, movie_vecs):
 def test_only_vectors_are_shuffled(ratings, movie_vecs, capsys):
     with RatingBlocks(ratings) as blocks:
         fixed = blocks.stored(blocks.start("movie_id", movie_vecs))
-        blocks.solve("user_id", fixed, [Model(3, 0.1)]).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+        solved = blocks.solve("user_id", fixed, [Model(3, 0.1)])
+        solved.explain()
+        assert solved.rdd.getNumPartitions() == blocks.size, "a task for each block"
+    assert capsys.readouterr().out.count("Exchange") == 0
 
 
 @pytest.fixture()
