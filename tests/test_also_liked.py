@@ -44,6 +44,26 @@ def test_lists_equal_a_plain_count(spark, monkeypatch, slice_size):
         assert score == pytest.approx(expected[movie, position][2], abs=1e-7)
 
 
+@pytest.mark.parametrize("heavy", [1, 3])
+def test_users_who_like_much_of_the_catalog_are_not_counted_pair_by_pair(spark, monkeypatch, heavy):
+    monkeypatch.setattr(al, "HEAVY_LIKES", 50)
+    counted, count = [], al.count_liked_together
+    monkeypatch.setattr(al, "count_liked_together", lambda likes: counted.append(likes) or count(likes))
+    draw = random.Random(6)
+    ratings = [(u, m, 5.0) for u in range(heavy) for m in range(300) if u == 0 or (m + u) % 3]
+    ratings += [(u, m, 4.0) for u in range(10, 90) for m in draw.sample(range(300), draw.randint(1, 9))]
+    found = al.also_liked(spark.createDataFrame(ratings, "user_id int, movie_id int, rating double"), 4).collect()
+    expected = plain_lists(ratings, 4)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found} == {place: row[:2] for place, row in expected.items()}
+    assert counted[0].where(f"user_id < {heavy}").count() == 0
+
+
+def test_short_lists_are_counted_by_many_tasks(spark, capsys):
+    likes = spark.createDataFrame([(u, m) for u in range(200) for m in range(u % 5, 12)], "user_id int, movie_id int")
+    al.count_liked_together(likes).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out, "a number of tasks that Spark keeps, however short the lists"
+
+
 def test_no_likes_give_no_lists(spark):
     ratings = spark.createDataFrame([(1, 2, 3.0), (1, 3, 3.5)], "user_id int, movie_id int, rating double")
     assert al.also_liked(ratings, 5).count() == 0
