@@ -71,14 +71,14 @@ def _generation(spark: SparkSession, path: str) -> str:
     return f"{path}/generation={last_number(spark, f'{path}/ledger')}"
 
 
-def _state(spark: SparkSession, path: str) -> DataFrame:
+def read_state(spark: SparkSession, path: str) -> DataFrame:
     """The latest event of each pair, clears included."""
     return latest_per_pair(read_if_written(spark, _generation(spark, path), STATE_SCHEMA), keep_clears=True)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The table's current ratings."""
-    return _state(spark, path).where(F.col("rating").isNotNull()).select(*CURRENT_COLUMNS)
+    return read_state(spark, path).where(F.col("rating").isNotNull()).select(*CURRENT_COLUMNS)
 
 
 def merge_events(events: DataFrame, path: str) -> None:
@@ -90,7 +90,7 @@ def merge_events(events: DataFrame, path: str) -> None:
 def compact(spark: SparkSession, path: str) -> None:
     """Write the table reduced to one row per pair as its next generation. Merges must not run meanwhile."""
     n = last_number(spark, f"{path}/ledger") + 1
-    _state(spark, path).write.mode("overwrite").parquet(f"{path}/generation={n}")
+    read_state(spark, path).write.mode("overwrite").parquet(f"{path}/generation={n}")
     record_number(spark, f"{path}/ledger", n)
 
 

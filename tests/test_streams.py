@@ -155,6 +155,35 @@ def test_new_users_get_vectors_and_lists(spark, data_dir):
     assert lists.groupBy("user_id", "position").count().where("count > 1").count() == 0
 
 
+def test_new_users_are_solved_once_a_run_and_again_only_if_changed(spark, scratch, land, movies, monkeypatch):
+    known = spark.createDataFrame([(9,)], "user_id int")
+    vectors = spark.createDataFrame([(10, [3.0, 2.0]), (11, [1.0, 1.0])], "movie_id int, vec array<float>")
+    solve, solved = jobs.solve_users, []
+
+    def noted(ratings, *rest):
+        solved.append(sorted(r["user_id"] for r in ratings.select("user_id").distinct().collect()))
+        return solve(ratings, *rest)
+
+    def run():
+        folded, lists = jobs.new_users_stream(
+            spark, f"{scratch}/log", movies, known, vectors, 1, f"{scratch}/table", f"{scratch}/checkpoint", k=1, rank=2, max_files=1
+        )
+        return {(r["user_id"], r["n_ratings"]) for r in folded.collect()}, {(r["user_id"], r["movie_id"]) for r in lists.collect()}
+
+    monkeypatch.setattr(jobs, "solve_users", noted)
+    land([event(1, 1, 10, 4.0, "2024-03-01 10:00", "2024-03-01 10:00")])
+    land([event(2, 2, 10, 2.0, "2024-03-02 10:00", "2024-03-02 10:00"), event(3, 9, 10, 2.0, "2024-03-02 10:00", "2024-03-02 10:00")])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.recommend, "recommend_movies", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    assert run() == ({(1, 1), (2, 1)}, {(1, 11), (2, 11)})
+    assert solved == [[1, 2], [1, 2]], "once in each run, whatever the number of batches"
+    land([event(4, 1, 11, 3.0, "2024-03-03 10:00", "2024-03-03 10:00")])
+    assert run() == ({(1, 2), (2, 1)}, {(2, 11)})
+    assert solved[2:] == [[1]]
+
+
 def test_strict_parse_fails_whatever_is_read(spark, scratch):
     lines = spark.createDataFrame([("f.csv", 1, "1,2,3.0"), ("f.csv", 2, "1,2")], "file_name string, line_no bigint, value string")
     ratings = parse_ratings_strict(lines)
