@@ -14,11 +14,22 @@ from ratingkit.plans.workspace import cut_lineage
 PAIR = ["user_id", "movie_id"]
 
 
-def known_and_later(rating_log: DataFrame, movies: DataFrame, at: Column) -> tuple[DataFrame, DataFrame]:
-    """``user_id, movie_id, rating`` as of the instant ``at``, and the current ratings of other pairs since then."""
-    known = cut_lineage(ev.current_ratings(rating_log.where(F.col("rated_at") < at), movies).select(*PAIR, "rating"))
-    since = ev.current_ratings(rating_log, movies).where(F.col("rated_at") >= at).select(*PAIR, "rating")
-    return known, cut_lineage(since.join(known, PAIR, "left_anti"))
+def known_and_later(rating_log: DataFrame, movies: DataFrame, instants: list[Column]) -> list[tuple[DataFrame, DataFrame]]:
+    """For each instant: ``user_id, movie_id, rating`` as of then, and the current ratings of other pairs since then.
+
+    The log is reduced once, to the latest event of each pair overall and before each instant.
+    """
+    event = F.struct("rated_at", "rating_id", "rating")
+    before = [F.max(F.when(F.col("rated_at") < at, event)).alias(f"before{i}") for i, at in enumerate(instants)]
+    latest = ev.row_valid_events(rating_log).groupBy(*PAIR).agg(F.max(event).alias("last"), *before)
+    stars = [F.col(f"before{i}.rating").alias(f"known{i}") for i in range(len(instants))]
+    stored = cut_lineage(ev.in_catalog(latest, movies).select(*PAIR, "last.rating", "last.rated_at", *stars))
+    found = []
+    for i, at in enumerate(instants):
+        known = F.col(f"known{i}")
+        later = known.isNull() & F.col("rating").isNotNull() & (F.col("rated_at") >= at)
+        found.append((stored.where(known.isNotNull()).select(*PAIR, known.alias("rating")), stored.where(later).select(*PAIR, "rating")))
+    return found
 
 
 def popularity_ranks(movie_ids: DataFrame, known: DataFrame) -> DataFrame:
@@ -53,14 +64,13 @@ def in_popular_list(later: DataFrame, known: DataFrame, ranks: DataFrame, k: int
 
 
 def backtest_lists(
-    rating_log: DataFrame, movies: DataFrame, user_vecs: DataFrame, movie_vecs: DataFrame, at: Column, k: int = DEFAULT_K
+    known: DataFrame, later: DataFrame, user_vecs: DataFrame, movie_vecs: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Hits of a model's top-k lists as of ``at``, and of lists of the most-rated movies.
+    """Hits of a model's top-k lists as of an instant, and of lists of the most-rated movies.
 
-    One row for each ``method``, none if no user of the model rated a new movie later. A hit
-    is a listed movie that the user rated at or after ``at``.
+    ``known`` and ``later`` are the ratings of :func:`known_and_later` for that instant. One row for each
+    ``method``, none if no user of the model rated a new movie later. A hit is a listed later movie.
     """
-    known, later = known_and_later(rating_log, movies, at)
     later = later.join(user_vecs.select("user_id"), "user_id", "left_semi")
     users = cut_lineage(user_vecs.join(later.select("user_id").distinct(), "user_id", "left_semi"))
     listed = recommend_movies(users, movie_vecs, k, rated=known).select(*PAIR, F.lit("model").alias("method"))
@@ -96,7 +106,7 @@ def fit_for_release(
     ``(user_id, vec)`` and ``(movie_id, vec)``. Only ratings that both models can score are
     tested; without any, the new model isn't accepted.
     """
-    train, test = known_and_later(rating_log, movies, cutoff)
+    [(train, test)] = known_and_later(rating_log, movies, [cutoff])
     for side, serving in (("user_id", serving_users), ("movie_id", serving_movies)):
         test = test.join(train.select(side).distinct(), side, "left_semi").join(serving.select(side), side, "left_semi")
     test = cut_lineage(test)

@@ -353,8 +353,10 @@ def backtest_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     versions = trained.join(t.movie_factors.select("model_version").distinct(), "model_version", "left_semi").collect()
     columns = "method string, n_users bigint, n_hits bigint, precision double, recall double, mean_rating double"
     report = spark.createDataFrame([], f"model_version bigint, {columns}")
-    for version, at in sorted(map(tuple, versions)):
-        own = backtest.backtest_lists(t.rating_log, t.movies, *_vectors(t, version), F.timestamp_micros(F.lit(at)), K)
+    versions = sorted(map(tuple, versions))
+    ratings = backtest.known_and_later(t.rating_log, t.movies, [F.timestamp_micros(F.lit(at)) for _, at in versions])
+    for (version, _), (known, later) in zip(versions, ratings):
+        own = backtest.backtest_lists(known, later, *_vectors(t, version), K)
         report = report.unionByName(own.withColumn("model_version", F.lit(version).cast("bigint")))
     return report
 

@@ -98,3 +98,10 @@ def test_release_run_stores_only_an_accepted_model(spark, small):
     if row["accepted"]:
         stored = spark.read.parquet(path).where(F.col("model_version") == training.RELEASE_VERSION)
         assert stored.count() == train.select("user_id").distinct().count()
+
+
+def test_all_versions_share_one_pass_over_the_log(spark, small, monkeypatch):
+    passes, valid = [], ev.row_valid_events
+    monkeypatch.setattr(ev, "row_valid_events", lambda log: passes.append(log) or valid(log))
+    assert queries.backtest_recommendations(spark, small).select("model_version").distinct().count() == 2
+    assert len(passes) == 1
