@@ -19,3 +19,11 @@ def test_samples_are_fitted_at_the_same_time(spark, monkeypatch):
     half, whole = training.evaluate_by_size(ratings, (0.5, 1.0)).collect()
     assert 0 < half["n_ratings"] == half["mse"] < 400
     assert tuple(whole) == (1.0, 400, 40, 10, 400.0)
+
+
+def test_the_shape_of_an_expanded_matrix_needs_no_pairs(spark, data_dir, monkeypatch):
+    profile = training.prof.profile_ratings
+    no_pairs = F.raise_error(F.lit("pairs are counted")).cast("bigint")
+    monkeypatch.setattr(training.prof, "profile_ratings", lambda ratings: profile(ratings).withColumn("n_pairs", no_pairs))
+    row = training.fractal_expand_and_fit(spark, f"{data_dir}/sf0.001").first()
+    assert row["n_ratings"] > row["n_users"] > 0 and row["mse"] >= 0
