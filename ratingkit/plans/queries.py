@@ -408,7 +408,7 @@ def update_user_factors_daily(spark: SparkSession, sf_dir: str, table: str | Non
     t = _t(spark, sf_dir)
     _, movies = _vectors(t)
     table = table or new_run_dir(spark, "daily_user_vectors")
-    clean = cut_lineage(ev.clean_events(t.rating_log, t.movies))
+    clean = cut_lineage(ev.clean_events(t.rating_log, t.movies).drop("source"))
     user_vectors.apply_pending_days(clean, movies, table, MERGE_FIRST_RUN_UNTIL, REG, DEFAULT_RANK)
     return user_vectors.apply_pending_days(clean, movies, table, None, REG, DEFAULT_RANK)
 

@@ -26,13 +26,15 @@ from ratingkit.functions.vectors import DEFAULT_RANK, element
 from ratingkit.operators.scoring import DEFAULT_REG
 from ratingkit.operators.solve import system_solver
 from ratingkit.plans.merge import last_number, read_if_written, record_number
-from ratingkit.plans.workspace import cut_lineage
 
 # Folders of users in each batch.
 BUCKETS = 64
 
 _LEDGER = "batch int, day date, n bigint"
-_RATINGS = "user_id int, movie_id int, last struct<rated_at: timestamp, rating_id: bigint, rating: double>, batch int, bucket int"
+_LAST = "user_id int, movie_id int, last struct<rated_at: timestamp, rating_id: bigint, rating: double>"
+_RATINGS = f"{_LAST}, batch int, bucket int"
+# A batch also notes how its ratings changed, from which the differences of its users' sums are worked out.
+_CHANGES = f"{_LAST}, before double, changed_on date"
 _USERS = (
     "user_id int, n_ratings bigint, gram array<double>, rhs array<double>, features array<double>, changed_on date, "
     "batch int, bucket int"
@@ -53,9 +55,8 @@ class _Store:
         self.last = self.ledger.agg(F.max("batch")).first()[0] or 0
 
     def ratings(self) -> DataFrame:
-        """The latest stored event of each user and movie."""
-        rows = read_if_written(self.spark, f"{self.root}/ratings", _RATINGS).where(F.col("batch") <= self.last)
-        return rows.groupBy("bucket", "user_id", "movie_id").agg(F.max("last").alias("last"))
+        """The stored events, of which the latest of each user and movie counts."""
+        return read_if_written(self.spark, f"{self.root}/ratings", _RATINGS).where(F.col("batch") <= self.last)
 
     def users(self) -> DataFrame:
         """The latest sums and vector of each user, also of those who have no usable rating left."""
@@ -70,31 +71,33 @@ class _Store:
 
 
 def _changes(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """``user_id, movie_id, before, after, changed_on`` for each pair of the batch.
+    """``user_id, movie_id, before, last, changed_on`` for each pair of the batch whose latest event is a new one.
 
-    ``before`` and ``after`` are the latest events before and after all days of the batch;
+    ``before`` is the rating before all days of the batch, ``last`` the latest event after them;
     ``changed_on`` is the last day that changed the stars or brought or cleared them, else null.
     """
-    last = F.max(F.struct("rated_at", "rating_id", "rating")).alias("last")
-    daily = events.groupBy("user_id", "movie_id", "day").agg(last)
-    known = stored.join(events.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_semi")
-    rows = daily.unionByName(known.select("user_id", "movie_id", F.lit(None).cast("date").alias("day"), "last"))
+    rows = events.select("user_id", "movie_id", "day", F.struct("rated_at", "rating_id", "rating").alias("last"))
+    rows = rows.unionByName(stored.select("user_id", "movie_id", F.lit(None).cast("date").alias("day"), "last"))
+    # Everything below is per pair, so the events are shuffled only here.
+    daily = rows.repartition("user_id", "movie_id").groupBy("user_id", "movie_id", "day").agg(F.max("last").alias("last"))
     # What was stored has no day and comes first.
     days = Window.partitionBy("user_id", "movie_id").orderBy(F.col("day").asc_nulls_first())
     until = F.max("last").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1))
-    steps = rows.select("user_id", "movie_id", "day", "last", until.alias("until"), earlier.alias("earlier"))
+    steps = daily.select("user_id", "movie_id", "day", "last", until.alias("until"), earlier.alias("earlier"))
     changed = F.col("day").isNotNull() & ~F.col("until")["rating"].eqNullSafe(F.col("earlier")["rating"])
-    return steps.groupBy("user_id", "movie_id").agg(
+    pairs = steps.groupBy("user_id", "movie_id").agg(
         F.max(F.when(F.col("day").isNull(), F.col("last"))).alias("before"),
-        F.max("until").alias("after"),
+        F.max("until").alias("last"),
         F.max(F.when(changed, F.col("day"))).alias("changed_on"),
     )
+    newer = pairs.where(F.col("before").isNull() | (F.col("last") > F.col("before")))
+    return newer.select("user_id", "movie_id", F.col("before")["rating"].alias("before"), "last", "changed_on")
 
 
 def _differences(changes: DataFrame, movie_vecs: DataFrame, rank: int) -> DataFrame:
     """How much each changed user's sums grow or shrink."""
-    before, after = F.col("before")["rating"], F.col("after")["rating"]
+    before, after = F.col("before"), F.col("last")["rating"]
     ratings = changes.where(F.col("changed_on").isNotNull()).select(
         "user_id",
         "movie_id",
@@ -105,7 +108,9 @@ def _differences(changes: DataFrame, movie_vecs: DataFrame, rank: int) -> DataFr
     v = [element(F.col("vec"), i) for i in range(rank)]
     gram = [F.sum(F.col("dn") * v[i] * v[j]) for i in range(rank) for j in range(i, rank)]
     rhs = [F.sum(F.col("dr") * v[i]) for i in range(rank)]
-    return ratings.join(movie_vecs.select("movie_id", "vec"), "movie_id").groupBy("user_id").agg(
+    # A rating with its vector is much smaller than the sums, and few of a user's ratings meet before a shuffle.
+    rated = ratings.join(movie_vecs.select("movie_id", "vec"), "movie_id").drop("movie_id").repartition("user_id")
+    return rated.groupBy("user_id").agg(
         F.sum("dn").alias("dn"), F.array(*gram).alias("dgram"), F.array(*rhs).alias("drhs"), F.max("changed_on").alias("day")
     )
 
@@ -125,14 +130,12 @@ def apply_events(
     """Apply clean ``events`` with their ``day`` of arrival as one batch, and note ``days`` (``day, n``) as applied."""
     store = _Store(events.sparkSession, path)
     batch = store.last + 1
-    usable = events.join(movie_vecs.select("movie_id"), "movie_id", "left_semi")
-    usable = cut_lineage(usable.select("user_id", "movie_id", "rating", "rated_at", "rating_id", "day"))
     # At most BUCKETS numbers; they keep the scans of both tables to the folders of these users.
-    touched = [r[0] for r in usable.select(_bucket(F.col("user_id"))).distinct().collect()]
-    changes = cut_lineage(_changes(usable, store.ratings().where(F.col("bucket").isin(touched))))
-    newer = changes.where(F.col("before").isNull() | (F.col("after") > F.col("before")))
-    store.append("ratings", newer.select("user_id", "movie_id", F.col("after").alias("last")), batch)
+    touched = [r[0] for r in events.select(_bucket(F.col("user_id"))).distinct().collect()]
+    usable = events.join(movie_vecs.select("movie_id"), "movie_id", "left_semi")
+    store.append("ratings", _changes(usable, store.ratings().where(F.col("bucket").isin(touched))), batch)
 
+    changes = store.spark.read.schema(_CHANGES).parquet(f"{store.root}/ratings/batch={batch}")
     changed = _differences(changes, movie_vecs, rank)
     old = store.users().where(F.col("bucket").isin(touched)).drop("bucket", "features")
     sums = changed.join(old, "user_id", "left").select(
@@ -191,7 +194,7 @@ def compact(spark: SparkSession, path: str) -> None:
     generation = last_number(spark, f"{path}/generations") + 1
     new = _Store(spark, path)
     new.root = f"{path}/generation={generation}"
-    new.append("ratings", old.ratings().drop("bucket"), 1)
+    new.append("ratings", old.ratings().groupBy("user_id", "movie_id").agg(F.max("last").alias("last")), 1)
     new.append("users", old.users().drop("bucket"), 1)
     old.ledger.withColumn("batch", F.lit(1)).coalesce(1).write.mode("overwrite").parquet(f"{new.root}/ledger")
     record_number(spark, f"{path}/generations", generation)

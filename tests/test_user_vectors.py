@@ -107,3 +107,10 @@ def test_daily_vectors_equal_a_full_solve(spark, data_dir, tables):
     for user, row in full.items():
         assert row["n_ratings"] == daily[user]["n_ratings"]
         assert np.allclose(row["features"], daily[user]["features"], rtol=0, atol=1e-6)
+
+
+def test_a_batch_shuffles_its_events_once(spark, capsys):
+    events = spark.createDataFrame(made_up_log(40, 3), SCHEMA).withColumn("day", F.to_date("ingested_at"))
+    stored = events.select("user_id", "movie_id", F.struct("rated_at", "rating_id", "rating").alias("last"))
+    user_vectors._changes(events, stored).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
