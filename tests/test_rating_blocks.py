@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingkit.operators import scoring, solve
+from ratingkit.operators import rating_blocks, scoring, solve
 from ratingkit.operators.rating_blocks import Model, RatingBlocks, held_out_error, total_figures
 from ratingkit.plans import training
 
@@ -51,6 +51,17 @@ def test_each_model_leaves_out_its_own_part(ratings, movie_vecs):
         assert held_out_error(found) == (expected["n"], pytest.approx(expected["sse"] / expected["n"]))
 
 
+def test_many_tasks_store_a_large_block(ratings, movie_vecs, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "GATHERED_RATINGS", 20, raising=False)
+    plain = {r["user_id"]: r["features"] for r in solve.solve_users(ratings, movie_vecs, 0.1, 3).collect()}
+    with RatingBlocks(ratings, precise=True) as blocks:
+        stored = blocks.tables["user_id"].groupBy("block", F.input_file_name().alias("file")).agg(F.sum("n").alias("n")).collect()
+        solved = blocks.solve("user_id", blocks.start("movie_id", movie_vecs), [Model(3, 0.1)]).collect()
+    assert len(stored) > len({r["block"] for r in stored}), "one task sorts all ratings of a block"
+    assert sum(r["n"] for r in stored) == ratings.count()
+    assert {r["id"]: pytest.approx(r["vec"]) for r in solved} == plain
+
+
 def test_only_vectors_are_shuffled(ratings, movie_vecs, capsys):
     with RatingBlocks(ratings) as blocks:
         fixed = blocks.stored(blocks.start("movie_id", movie_vecs))
